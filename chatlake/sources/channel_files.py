@@ -59,7 +59,7 @@ def read_channel_list(spark: SparkSession, path: str, schema=CHANNEL_LIST_JSON)
     parts = []
     if arrays:
         # Each array file is one document; posexplode keeps element order.
-        docs = spark.read.option("wholetext", "true").text(arrays).select(
+        docs = spark.read.text(arrays, wholetext=True).select(
             F.input_file_name().alias("source_file"),
             F.from_json("value", f"array<struct<{_ddl_fields(schema)}>>").alias("items"),
         )
