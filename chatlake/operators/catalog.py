@@ -152,3 +152,20 @@ def answered_ids(follower_pages: DataFrame) -> DataFrame:
         .select("channel_id")
         .distinct()
     )
+
+
+def closest_names(names: DataFrame, query: str, n: int = 5) -> DataFrame:
+    """The ``n`` distinct non-null names closest to ``query``.
+
+    Distance is the edit distance between the lower-cased texts in code
+    points; ties go to the lower name in code-point order.
+    """
+    from pyspark.sql import Window
+
+    candidates = names.filter(F.col("channel_name").isNotNull()).select("channel_name").distinct()
+    scored = candidates.withColumn(
+        "distance", F.levenshtein(F.lower("channel_name"), F.lower(F.lit(query))).cast("int")
+    )
+    top = scored.orderBy("distance", "channel_name").limit(n)
+    order = Window.orderBy("distance", "channel_name")
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), "channel_name", "distance")

@@ -284,3 +284,9 @@ FROM d
 GROUP BY channel_id
 HAVING sum(n) >= 2
 """
+
+
+def similar_channel_names(spark: SparkSession, tables_dir: str, query: str = "pixel fox", n: int = 5) -> DataFrame:
+    """The catalog channel names closest to a typed name by edit distance."""
+    names = read_table(spark, tables_dir, "channel_catalog").select("channel_name")
+    return ops.closest_names(names, query, n)
