@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.operators import activity
+from chatlake.operators import activity, sketches
 from chatlake.sources.tables import read_table
 
 DEFAULT_CHANNEL = "달빛라디오"
@@ -217,3 +217,18 @@ WITH words AS (
 )
 SELECT channel_key, rank, word, occurrences FROM ranked WHERE rank <= 20
 """
+
+
+def distinct_chatters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct chatters per channel (HyperLogLog++, 1% relative error)."""
+    return sketches.distinct_chatters_approx(_messages(spark, tables_dir))
+
+
+def message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 message length per chat type."""
+    return sketches.message_length_quantiles(_messages(spark, tables_dir))
+
+
+def frequent_chatters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chatters writing at least one percent of all named messages, in one pass."""
+    return sketches.frequent_chatters_approx(_messages(spark, tables_dir))
