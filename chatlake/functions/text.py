@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code points with the Unicode White_Space property, as a regex class.
-UNICODE_SPACE_CLASS = (
-    "[\\t\\n\\x0B\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
-    "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+# Code points with the Unicode White_Space property, in code-point order:
+# tab, line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad through hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+UNICODE_SPACES = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 
@@ -55,6 +60,11 @@ def like_contains(col: Column | str, keyword: str) -> Column:
 
 
 def split_words(col: Column | str) -> Column:
-    """Lower-cased words of a text, split on runs of Unicode white space."""
-    parts = F.split(_col(col), UNICODE_SPACE_CLASS)
-    return F.filter(F.transform(parts, lambda w: F.lower(w)), lambda w: w != F.lit(""))
+    """Lower-cased words of a text, split on runs of Unicode white space.
+
+    Every white-space code point is first mapped to a plain space with
+    ``translate``, so the split is on one literal character rather than a
+    character-class regex; empty pieces from runs and edges are removed.
+    """
+    spaced = F.translate(F.lower(_col(col)), UNICODE_SPACES, " " * len(UNICODE_SPACES))
+    return F.array_remove(F.split(spaced, " "), "")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chatlake.constants import ANONYMOUS_DONOR, CHAT, DONATION, LOCAL_TZ
 from chatlake.functions.text import channel_key, equals_ignore_case, split_words
 from chatlake.functions.time import hour_floor, local_date
+from chatlake.operators.layout import spread
 from chatlake.sources.tables import restrict_time
 
 
@@ -166,7 +167,7 @@ def chatter_overlap(messages: DataFrame, channel: str, n: int = 10) -> DataFrame
 
 def keyword_counts(messages: DataFrame, k: int = 20) -> DataFrame:
     """Per channel key, the ``k`` most frequent lower-cased words of whole texts."""
-    words = keyed(messages.filter(F.col("msg").isNotNull())).select(
+    words = keyed(spread(messages).filter(F.col("msg").isNotNull())).select(
         "channel_key", F.explode(split_words("msg")).alias("word")
     )
     counts = words.groupBy("channel_key", "word").agg(F.count(F.lit(1)).alias("occurrences"))

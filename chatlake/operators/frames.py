@@ -25,6 +25,7 @@ from chatlake.constants import (
     CMD_DONATION,
     DONATION,
 )
+from chatlake.operators.layout import spread
 from chatlake.schemas import ENTRY_JSON, FRAME_JSON
 
 MESSAGE_COMMANDS = (CMD_CHAT, CMD_DONATION)
@@ -86,9 +87,10 @@ def _msg_time(m: Column) -> Column:
     return m["msgTime"].try_cast("bigint")
 
 
-def entry_is_valid(m: Column) -> Column:
+def entry_is_valid(m: Column, profile: Column | None = None) -> Column:
     """Whether an entry yields a message under the default (lenient) rules."""
-    named_ok = _has(m, "msg") & (~_has(m, "profile") | _profile(m).isNotNull())
+    profile = _profile(m) if profile is None else profile
+    named_ok = _has(m, "msg") & (~_has(m, "profile") | profile.isNotNull())
     time_ok = ~_has(m, "msgTime") | _msg_time(m).isNotNull()
     return m.isNotNull() & (_is_anonymous(m) | named_ok) & time_ok
 
@@ -104,9 +106,9 @@ def entry_is_cut(m: Column) -> Column:
     )
 
 
-def entry_is_valid_strict(m: Column) -> Column:
+def entry_is_valid_strict(m: Column, profile: Column | None = None) -> Column:
     """Whether an uncut entry yields a message under the strict rules."""
-    profile = _profile(m)
+    profile = _profile(m) if profile is None else profile
     named_ok = (
         _has(m, "msg")
         & _has(m, "profile")
@@ -116,8 +118,8 @@ def entry_is_valid_strict(m: Column) -> Column:
     return _is_anonymous(m) | named_ok
 
 
-def _message_columns(m: Column) -> list[Column]:
-    nickname = F.when(_is_anonymous(m), F.lit(ANONYMOUS_DONOR)).otherwise(_profile(m)["nickname"])
+def _message_columns(m: Column, profile: Column) -> list[Column]:
+    nickname = F.when(_is_anonymous(m), F.lit(ANONYMOUS_DONOR)).otherwise(profile["nickname"])
     msg = F.when(_has(m, "msg"), m["msg"]).otherwise(F.lit(""))
     event_time = F.when(
         _has(m, "msgTime"), F.timestamp_millis(_msg_time(m))
@@ -130,6 +132,11 @@ def _message_columns(m: Column) -> list[Column]:
     ]
 
 
+def _with_profiles(entries: Column) -> Column:
+    """Pair each parsed entry with its parsed profile, so each is parsed once."""
+    return F.transform(entries, lambda m: F.struct(m.alias("m"), _profile(m).alias("p")))
+
+
 def normalize_frames(frames: DataFrame, strict: bool = False, keep: list[str] | None = None) -> DataFrame:
     """One row per message entry of chat and donation frames.
 
@@ -147,12 +154,15 @@ def normalize_frames(frames: DataFrame, strict: bool = False, keep: list[str] |
     lacks ``uid`` or ``msgTime``, has a null ``msgTime``, or is anonymous
     without ``msg`` discards itself and every later entry of the frame; named
     entries also need a profile object with a ``nickname`` key.
+
+    Each frame and each entry is parsed once: the entry maps and their
+    profiles are built inside the frame's row before the body is exploded.
     """
     keep = keep or []
-    base = classify_frames(parse_frames(frames)).filter(F.size("bdy") > 0)
+    base = classify_frames(parse_frames(spread(frames))).filter(F.size("bdy") > 0)
     base = base.withColumn("entries", entry_maps(F.col("bdy")))
     if strict:
-        cut = F.array_position(F.transform("entries", entry_is_cut), True)
+        cut = F.array_position(F.transform("entries", lambda m: entry_is_cut(m)), True)
         base = base.withColumn(
             "entries",
             F.when(cut > 0, F.slice("entries", 1, cut - 1)).otherwise(F.col("entries")),
@@ -162,16 +172,18 @@ def normalize_frames(frames: DataFrame, strict: bool = False, keep: list[str] |
         "received_at",
         "chat_type",
         *keep,
-        F.posexplode("entries").alias("pos", "m"),
+        F.posexplode(_with_profiles(F.col("entries"))).alias("pos", "e"),
     )
-    m = F.col("m")
-    valid = entry_is_valid(m) & entry_is_valid_strict(m) if strict else entry_is_valid(m)
+    m, profile = F.col("e.m"), F.col("e.p")
+    valid = entry_is_valid(m, profile)
+    if strict:
+        valid = valid & entry_is_valid_strict(m, profile)
     return exploded.filter(valid).select(
         "channel_id",
         "received_at",
         F.col("pos").cast("int").alias("pos"),
         "chat_type",
-        *_message_columns(m),
+        *_message_columns(m, profile),
         *keep,
     )
 
@@ -232,9 +244,9 @@ def frame_problems(frames: DataFrame, names: DataFrame) -> DataFrame:
     rules) and ``unknown_channel`` (no catalog name for the channel).
     Repeated frames are reported as often as they occur.
     """
-    parsed = parse_frames(frames)
+    parsed = parse_frames(spread(frames))
     known = names.select("channel_id", F.lit(True).alias("_known"))
-    has_valid = F.exists(entry_maps(F.col("bdy")), entry_is_valid)
+    has_valid = F.exists(entry_maps(F.col("bdy")), lambda m: entry_is_valid(m))
     reason = (
         F.when(F.col("cmd").isNull(), F.lit("not_object"))
         .when(~F.col("cmd").isin(*MESSAGE_COMMANDS), F.lit("control"))

@@ -1,0 +1,23 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow batch input across the cluster before CPU-heavy work.
+
+    A table stored as a few large Parquet row groups scans as a few tasks;
+    parsing JSON or splitting long texts in those few tasks leaves the other
+    cores idle. When the scan has fewer partitions than the cluster's default
+    parallelism, the rows are redistributed first; a wide scan (the normal
+    case for a large table) is returned unchanged, so no shuffle is added.
+    Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
