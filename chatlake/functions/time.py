@@ -71,6 +71,12 @@ def utc_date(col: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def parse_stored_time(col: Column | str) -> Column:
+    """A stored time as a timestamp: text is parsed (null when it does not parse)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_to_timestamp(c.cast("string"))
+
+
 def to_local_time(col: Column | str, tz: str = LOCAL_TZ) -> Column:
     """Wall-clock time of an instant in ``tz``, as TIMESTAMP_NTZ."""
     c = F.col(col) if isinstance(col, str) else col

@@ -23,25 +23,42 @@ def _require_channel(channel: str) -> None:
         raise ValueError("channel must be a non-empty name")
 
 
-def channel_history(messages: DataFrame, channel: str) -> DataFrame:
+def _equals(col: str, value: str, case_sensitive: bool):
+    return F.col(col) == F.lit(value) if case_sensitive else equals_ignore_case(col, value)
+
+
+def channel_history(messages: DataFrame, channel: str, case_sensitive: bool = False) -> DataFrame:
     """Every stored row of one channel, unordered and unlimited."""
     _require_channel(channel)
-    return messages.filter(equals_ignore_case("channel_name", channel)).select(*RESULT_COLUMNS)
+    return messages.filter(_equals("channel_name", channel, case_sensitive)).select(*RESULT_COLUMNS)
 
 
-def nickname_search(messages: DataFrame, channel: str, nickname: str) -> DataFrame:
-    """Rows one nickname wrote in one channel (equality ignoring case).
+def nickname_search(
+    messages: DataFrame, channel: str, nickname: str, case_sensitive: bool = False
+) -> DataFrame:
+    """Rows one nickname wrote in one channel (equality, ignoring case by default).
 
     An empty nickname returns the whole channel history.
     """
     _require_channel(channel)
     if not nickname:
-        return channel_history(messages, channel)
+        return channel_history(messages, channel, case_sensitive)
     return messages.filter(
-        equals_ignore_case("channel_name", channel) & equals_ignore_case("nickname", nickname)
+        _equals("channel_name", channel, case_sensitive) & _equals("nickname", nickname, case_sensitive)
     ).select(*RESULT_COLUMNS)
 
 
+def latest_matches(matches: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
+    """The newest ``limit`` rows by ``ts`` then ``id``, descending, with a 1-based ``rank``.
+
+    Planned as a top-k (``TakeOrderedAndProject``): each task keeps at most
+    ``limit`` rows, and the ranking window sees only the final ``limit``.
+    """
+    top = matches.orderBy(F.desc("ts"), F.desc("id")).limit(limit)
+    order = Window.orderBy(F.desc("ts"), F.desc("id"))
+    return top.select(F.row_number().over(order).cast("int").alias("rank"), *RESULT_COLUMNS)
+
+
 def message_search(
     messages: DataFrame, channel: str, keyword: str, limit: int = SEARCH_LIMIT
 ) -> DataFrame:
@@ -60,10 +77,7 @@ def message_search(
     hits = messages.filter(
         equals_ignore_case("channel_name", channel) & like_contains("msg", keyword)
     ).select(*RESULT_COLUMNS)
-    top = hits.orderBy(F.desc("ts"), F.desc("id")).limit(limit)
-    # The ranking window sees at most ``limit`` rows.
-    order = Window.orderBy(F.desc("ts"), F.desc("id"))
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), *RESULT_COLUMNS)
+    return latest_matches(hits, limit)
 
 
 def search_by_time_range(
