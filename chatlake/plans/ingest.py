@@ -46,11 +46,12 @@ def normalize_frames_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_ops.normalize_frames(frames, strict=True).select(*frame_ops.NORMALIZED_COLUMNS)
 
 
-def ingest_frames(spark: SparkSession, frames: DataFrame, names: DataFrame, table_path: str) -> None:
-    """Append the messages of captured frames to the chat table, idempotently."""
-    if frames.isEmpty():
-        return
-    append_new(frames_to_chat_rows(frames, names), table_path)
+def ingest_frames(spark: SparkSession, frames: DataFrame, names: DataFrame, table_path: str) -> int:
+    """Append the messages of captured frames to the chat table, idempotently.
+
+    Returns the number of rows stored; empty input writes nothing.
+    """
+    return append_new(frames_to_chat_rows(frames, names), table_path)
 
 
 def ingest_frames_batch(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

@@ -2,13 +2,16 @@
 
 The chat table is a Parquet folder partitioned by ``dt``, the UTC date of
 ``ts``. Appends are idempotent: rows whose id is already stored are left out
-by an anti-join on ``(dt, id)``, which only reads the date partitions the new
-rows touch, so replaying a batch after a failure adds nothing.
+by an anti-join on ``(dt, id)``, so replaying a batch after a failure adds
+nothing. The new rows are staged once and their distinct dates (a handful of
+values) restrict the stored side to exactly those partitions, so the check
+reads the touched days only, never the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chatlake.functions.time import utc_date
@@ -21,19 +24,39 @@ def with_dt(rows: DataFrame) -> DataFrame:
     return rows.select(*CHAT_COLUMNS, utc_date("ts").alias("dt"))
 
 
-def unstored(rows: DataFrame, table_path: str) -> DataFrame:
-    """Rows (with ``dt``) whose id is not yet in the table, one per id."""
+def unstored(rows: DataFrame, table_path: str, dates: list | None = None) -> DataFrame:
+    """Rows (with ``dt``) whose id is not yet in the table, one per id.
+
+    ``dates`` lists the dates the rows touch; when given, only those
+    partitions of the table are read for the check.
+    """
     spark = rows.sparkSession
     fresh = rows.dropDuplicates(["id"])
     if not path_exists(spark, table_path):
         return fresh
     stored = read_chat_table(spark, table_path, partitioned=True).select("dt", "id")
+    if dates is not None:
+        stored = stored.filter(F.col("dt").isin(dates))
     return fresh.join(stored, ["dt", "id"], "left_anti")
 
 
-def append_new(rows: DataFrame, table_path: str) -> None:
-    """Append chat rows whose ids the table does not hold yet."""
-    unstored(with_dt(rows), table_path).write.mode("append").partitionBy("dt").parquet(table_path)
+def append_new(rows: DataFrame, table_path: str) -> int:
+    """Append chat rows whose ids the table does not hold yet; returns rows written.
+
+    Writes nothing when there are no new rows.
+    """
+    staged = with_dt(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dates = [r.dt for r in staged.select("dt").distinct().collect()]
+        if not dates:
+            return 0
+        fresh = unstored(staged, table_path, dates)
+        observed = Observation("appended")
+        fresh = fresh.observe(observed, F.count(F.lit(1)).alias("rows"))
+        fresh.write.mode("append").partitionBy("dt").parquet(table_path)
+        return int(observed.get.get("rows", 0))
+    finally:
+        staged.unpersist()
 
 
 def overwrite_dates(rows: DataFrame, table_path: str) -> None:
