@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.time import epoch_micros
 from chatlake.schemas import CHAT_COLUMNS
 from chatlake.session import new_run_dir
-from chatlake.sinks.chat_table import with_dt, write_clustered
+from chatlake.sinks.chat_table import read_current, with_dt, write_clustered
 from chatlake.sinks.files import transcript_lines, write_transcript
 from chatlake.sinks.versions import new_version_path
 from chatlake.sources.tables import read_chat_table, read_table
@@ -42,9 +42,8 @@ SELECT DISTINCT id, channel_name, ts, chat_type, nickname, msg FROM chat_message
 def compact_chat_table(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Rewrite the chat table clustered by channel key and time within each UTC date."""
     out_root = out_root or new_run_dir(spark, "compact_chat_table")
-    path = new_version_path(out_root)
-    write_clustered(read_table(spark, tables_dir, "chat_messages"), path)
-    return read_chat_table(spark, path, partitioned=True).select(*CHAT_COLUMNS, "dt")
+    write_clustered(read_table(spark, tables_dir, "chat_messages"), new_version_path(out_root))
+    return read_current(spark, out_root).select(*CHAT_COLUMNS, "dt")
 
 
 COMPACT_CHAT_TABLE_SQL = """

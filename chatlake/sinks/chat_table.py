@@ -70,22 +70,38 @@ def overwrite_dates(rows: DataFrame, table_path: str) -> None:
     )
 
 
-def write_clustered(rows: DataFrame, table_path: str, files_per_day_hint: int | None = None) -> None:
+def write_clustered(rows: DataFrame, table_path: str, partitions: int | None = None) -> None:
     """Write a new table whose rows are clustered by channel key and time per date.
 
     Rows are range-partitioned on ``(dt, lower(channel_name), ts)``; because
     ``ts`` is part of the range key, a channel holding a large share of a day
     is split over several files instead of landing in one task. Each file is
     sorted, so its Parquet row groups have narrow channel and time ranges.
+    Without ``partitions`` the range count follows
+    ``spark.sql.shuffle.partitions`` and adaptive execution merges small
+    ranges toward its advisory partition size, which sets the file size.
     """
-    spark = rows.sparkSession
-    n = files_per_day_hint or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = with_dt(rows).withColumn("_key", F.lower("channel_name"))
+    ranged = (
+        keyed.repartitionByRange(partitions, "dt", "_key", "ts")
+        if partitions
+        else keyed.repartitionByRange("dt", "_key", "ts")
+    )
     (
-        keyed.repartitionByRange(n, "dt", "_key", "ts")
+        ranged
         .sortWithinPartitions("dt", "_key", "ts")
         .drop("_key")
         .write.mode("errorifexists")
         .partitionBy("dt")
         .parquet(table_path)
     )
+
+
+def read_current(spark, root: str) -> DataFrame:
+    """The newest complete version of a versioned chat table under ``root``."""
+    from chatlake.sinks.versions import latest_version
+
+    path = latest_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {root}")
+    return read_chat_table(spark, path, partitioned=True)

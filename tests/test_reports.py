@@ -80,3 +80,14 @@ def test_storage_size_lists_every_table(spark, sf001):
     total = [r for r in out if r.table_name is None][0]
     assert total.bytes == sum(r.bytes for r in out if r.table_name is not None)
     assert total.size_mb == round(total.bytes / 1048576, 2)
+
+
+def test_versions_only_complete_ones_are_read(spark, sf001, scratch_dir):
+    from chatlake.sinks.versions import complete_versions
+
+    root = os.path.join(scratch_dir, "table")
+    maintenance.compact_chat_table(spark, sf001, out_root=root)
+    # A folder without Spark's commit marker stands for a write still running.
+    os.makedirs(os.path.join(root, "v=99999999T999999999999-zzzzzz"))
+    versions = complete_versions(spark, root)
+    assert len(versions) == 1 and "zzzzzz" not in versions[0]
