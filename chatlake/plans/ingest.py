@@ -277,3 +277,101 @@ def frame_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     frames = read_table(spark, tables_dir, "chat_frames")
     return delivery_lag(frame_ops.normalize_frames(frames))
+
+
+# Frame entries with the facts both rule sets test, one row per body element.
+_FRAME_ENTRIES_SQL = """
+f AS (
+  SELECT row_number() OVER () AS fid, channel_id, received_at, frame,
+         CASE WHEN json_valid(frame) THEN frame END AS j
+  FROM chat_frames
+), c AS (
+  SELECT fid, channel_id, received_at, frame, j,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.cmd') IN ('UBIGINT', 'BIGINT')
+              THEN CAST(json_extract(j, '$.cmd') AS BIGINT) END AS cmd
+  FROM f
+), b AS (
+  SELECT fid, channel_id, received_at,
+         CASE cmd WHEN 93101 THEN '채팅' ELSE '후원' END AS chat_type,
+         CAST(json_extract(j, '$.bdy') AS JSON[]) AS bdy
+  FROM c
+  WHERE cmd IN (93101, 93102) AND json_type(j, '$.bdy') = 'ARRAY'
+), e AS (
+  SELECT fid, channel_id, received_at, chat_type,
+         unnest(bdy) AS e, generate_subscripts(bdy, 1) - 1 AS pos
+  FROM b
+), p AS (
+  SELECT *,
+         coalesce(json_type(e) = 'OBJECT', false) AS is_obj,
+         coalesce(json_exists(e, '$.uid'), false) AS has_uid,
+         coalesce(json_extract_string(e, '$.uid') = 'anonymous', false) AS anon,
+         coalesce(json_exists(e, '$.msg'), false) AS has_msg,
+         coalesce(json_exists(e, '$.profile'), false) AS has_profile,
+         coalesce(json_exists(e, '$.msgTime'), false) AS has_time,
+         TRY_CAST(json_extract_string(e, '$.msgTime') AS BIGINT) AS ms,
+         CASE WHEN json_type(e, '$.profile') = 'OBJECT' THEN json_extract(e, '$.profile')
+              WHEN json_type(e, '$.profile') = 'VARCHAR'
+                   AND json_valid(json_extract_string(e, '$.profile'))
+                   AND json_type(json_extract_string(e, '$.profile')) = 'OBJECT'
+              THEN CAST(json_extract_string(e, '$.profile') AS JSON) END AS prof
+  FROM e
+), lenient AS (
+  SELECT *,
+         is_obj AND (anon OR (has_msg AND (NOT has_profile OR prof IS NOT NULL)))
+                AND (NOT has_time OR ms IS NOT NULL) AS valid
+  FROM p
+)"""
+
+_MESSAGE_COLUMNS_SQL = """
+SELECT channel_id, received_at, CAST(pos AS INTEGER) AS pos, chat_type,
+       CASE WHEN anon THEN '익명의 후원자' ELSE json_extract_string(prof, '$.nickname') END AS nickname,
+       CASE WHEN has_msg THEN json_extract_string(e, '$.msg') ELSE '' END AS msg,
+       timezone('UTC', make_timestamp(CASE WHEN has_time THEN ms ELSE 0 END * 1000)) AS event_time"""
+
+NORMALIZE_FRAMES_SQL = "WITH" + _FRAME_ENTRIES_SQL + _MESSAGE_COLUMNS_SQL + """
+FROM lenient
+WHERE valid
+"""
+
+NORMALIZE_FRAMES_STRICT_SQL = "WITH" + _FRAME_ENTRIES_SQL + """, cuts AS (
+  SELECT *,
+         min(CASE WHEN NOT is_obj OR NOT has_uid OR NOT has_time OR ms IS NULL
+                       OR (anon AND NOT has_msg) THEN pos END) OVER (PARTITION BY fid) AS first_cut
+  FROM p
+)""" + _MESSAGE_COLUMNS_SQL + """
+FROM cuts
+WHERE (first_cut IS NULL OR pos < first_cut)
+  AND (anon OR (has_msg AND has_profile AND prof IS NOT NULL
+                AND coalesce(json_exists(prof, '$.nickname'), false)))
+"""
+
+FRAME_DELIVERY_LAG_SQL = "WITH" + _FRAME_ENTRIES_SQL + """
+SELECT channel_id,
+       count(*) AS entries,
+       count(*) FILTER (WHERE epoch_us(received_at) - ms * 1000 > 60000000) AS late_entries,
+       CAST(max(floor((epoch_us(received_at) - ms * 1000) / 1000)) AS BIGINT) AS max_lag_ms
+FROM lenient
+WHERE valid AND has_time
+GROUP BY channel_id
+"""
+
+INVALID_FRAME_REPORT_SQL = "WITH" + _FRAME_ENTRIES_SQL + """, valid_per_frame AS (
+  SELECT fid, bool_or(valid) AS any_valid FROM lenient GROUP BY fid
+), named AS (
+  SELECT DISTINCT channel_id FROM channel_catalog WHERE channel_name IS NOT NULL
+), reasons AS (
+  SELECT c.channel_id, c.received_at, c.frame,
+         CASE
+           WHEN c.cmd IS NULL THEN 'not_object'
+           WHEN c.cmd NOT IN (93101, 93102) THEN 'control'
+           WHEN json_type(c.j, '$.bdy') IS DISTINCT FROM 'ARRAY'
+                OR json_array_length(c.j, '$.bdy') = 0 THEN 'no_body'
+           WHEN NOT coalesce(v.any_valid, false) THEN 'no_valid_entry'
+           WHEN n.channel_id IS NULL THEN 'unknown_channel'
+         END AS reason
+  FROM c
+  LEFT JOIN valid_per_frame v ON v.fid = c.fid
+  LEFT JOIN named n ON n.channel_id = c.channel_id
+)
+SELECT channel_id, received_at, frame, reason FROM reasons WHERE reason IS NOT NULL
+"""

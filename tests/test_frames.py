@@ -145,3 +145,16 @@ def test_channel_names_pick_most_viewers(spark):
     got = {r.channel_id: r.channel_name for r in ops.channel_names(cat).collect()}
     assert got == {"id1": "a", "id2": "p"}
     assert ops.channel_names(cat).filter(F.col("channel_name").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_frame_queries_match_sql(spark, data_root, folder):
+    from chatlake.plans import ingest
+    from tests.oracle import assert_same, duck
+
+    tables = os.path.join(data_root, folder)
+    con = duck(tables)
+    assert assert_same(ingest.normalize_frames(spark, tables), con, ingest.NORMALIZE_FRAMES_SQL) > 0
+    assert assert_same(ingest.normalize_frames_strict(spark, tables), con, ingest.NORMALIZE_FRAMES_STRICT_SQL) > 0
+    assert assert_same(ingest.frame_delivery_lag(spark, tables), con, ingest.FRAME_DELIVERY_LAG_SQL) > 0
+    assert assert_same(ingest.invalid_frame_report(spark, tables), con, ingest.INVALID_FRAME_REPORT_SQL) > 0
