@@ -118,23 +118,72 @@ def entry_is_valid_strict(m: Column, profile: Column | None = None) -> Column:
     return _is_anonymous(m) | named_ok
 
 
-def _message_columns(m: Column, profile: Column) -> list[Column]:
-    nickname = F.when(_is_anonymous(m), F.lit(ANONYMOUS_DONOR)).otherwise(profile["nickname"])
+def resolve_nickname(m: Column, profile: Column) -> Column:
+    """The sender's display name: the anonymous-donor name, else the profile's nickname."""
+    return F.when(_is_anonymous(m), F.lit(ANONYMOUS_DONOR)).otherwise(profile["nickname"])
+
+
+def _with_profiles(entries: Column) -> Column:
+    """Pair each parsed entry with its parsed profile, so each is parsed once."""
+    return F.transform(entries, lambda m: F.struct(m.alias("m"), _profile(m).alias("p")))
+
+
+def explode_entries(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per body element of classified frames: ``pos``, entry map ``m``, profile ``p``.
+
+    Expects ``entries`` (the parsed body) on each frame row; an empty body
+    gives no rows.
+    """
+    keep = keep or []
+    return frames.select(
+        "channel_id",
+        "received_at",
+        "chat_type",
+        *keep,
+        F.posexplode(_with_profiles(F.col("entries"))).alias("pos", "e"),
+    ).select("channel_id", "received_at", "chat_type", *keep, "pos", "e.m", "e.p")
+
+
+def filter_entries(entries: DataFrame, strict: bool = False) -> DataFrame:
+    """Keep the entries that yield a message under the default or strict rules."""
+    m, profile = F.col("m"), F.col("p")
+    valid = entry_is_valid(m, profile)
+    if strict:
+        valid = valid & entry_is_valid_strict(m, profile)
+    return entries.filter(valid)
+
+
+def normalize_entries(entries: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Message columns of valid entries.
+
+    An absent ``msg`` becomes ``''`` (an explicit null stays null); an absent
+    ``msgTime`` becomes the epoch.
+    """
+    keep = keep or []
+    m = F.col("m")
     msg = F.when(_has(m, "msg"), m["msg"]).otherwise(F.lit(""))
     event_time = F.when(
         _has(m, "msgTime"), F.timestamp_millis(_msg_time(m))
     ).otherwise(F.timestamp_millis(F.lit(0)))
-    return [
-        nickname.alias("nickname"),
+    return entries.select(
+        "channel_id",
+        "received_at",
+        F.col("pos").cast("int").alias("pos"),
+        "chat_type",
+        resolve_nickname(m, F.col("p")).alias("nickname"),
         msg.alias("msg"),
         event_time.alias("event_time"),
         _has(m, "msgTime").alias("has_msg_time"),
-    ]
+        *keep,
+    )
 
 
-def _with_profiles(entries: Column) -> Column:
-    """Pair each parsed entry with its parsed profile, so each is parsed once."""
-    return F.transform(entries, lambda m: F.struct(m.alias("m"), _profile(m).alias("p")))
+def cut_at_first_bad_entry(frames: DataFrame) -> DataFrame:
+    """Strict rules: drop each frame's first cut entry and every entry after it."""
+    cut = F.array_position(F.transform("entries", lambda m: entry_is_cut(m)), True)
+    return frames.withColumn(
+        "entries", F.when(cut > 0, F.slice("entries", 1, cut - 1)).otherwise(F.col("entries"))
+    )
 
 
 def normalize_frames(frames: DataFrame, strict: bool = False, keep: list[str] | None = None) -> DataFrame:
@@ -162,30 +211,9 @@ def normalize_frames(frames: DataFrame, strict: bool = False, keep: list[str] |
     base = classify_frames(parse_frames(spread(frames))).filter(F.size("bdy") > 0)
     base = base.withColumn("entries", entry_maps(F.col("bdy")))
     if strict:
-        cut = F.array_position(F.transform("entries", lambda m: entry_is_cut(m)), True)
-        base = base.withColumn(
-            "entries",
-            F.when(cut > 0, F.slice("entries", 1, cut - 1)).otherwise(F.col("entries")),
-        )
-    exploded = base.select(
-        "channel_id",
-        "received_at",
-        "chat_type",
-        *keep,
-        F.posexplode(_with_profiles(F.col("entries"))).alias("pos", "e"),
-    )
-    m, profile = F.col("e.m"), F.col("e.p")
-    valid = entry_is_valid(m, profile)
-    if strict:
-        valid = valid & entry_is_valid_strict(m, profile)
-    return exploded.filter(valid).select(
-        "channel_id",
-        "received_at",
-        F.col("pos").cast("int").alias("pos"),
-        "chat_type",
-        *_message_columns(m, profile),
-        *keep,
-    )
+        base = cut_at_first_bad_entry(base)
+    entries = filter_entries(explode_entries(base, keep), strict)
+    return normalize_entries(entries, keep)
 
 
 def channel_names(catalog: DataFrame) -> DataFrame:
