@@ -94,3 +94,35 @@ def test_frequent_chatters_with_small_summary(spark):
     got = {r.nickname: r.est_count for r in sketches.frequent_chatters_approx(df, k=50).collect()}
     assert set(got) == {"hot"}
     assert 3000 - 10_000 / 51 <= got["hot"] <= 3000
+
+
+def test_window_counts_drop_only_rows_behind_the_watermark(spark, scratch_dir):
+    """A stream may undercount a closed window by rows arriving behind the watermark."""
+    import datetime as dt
+
+    from chatlake.schemas import CHAT_MESSAGES
+    from chatlake.streaming import aggregates
+
+    t = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
+
+    def rows(start_id, minutes):
+        return [(start_id + i, "c", t + dt.timedelta(minutes=m), "채팅", "n", "x") for i, m in enumerate(minutes)]
+
+    src = os.path.join(scratch_dir, "src")
+    # Three arrivals: the 12:00 window closes during the second, its late row comes in the third.
+    for name, part in (("a", rows(0, [0, 31])), ("b", rows(10, [40])), ("c", rows(20, [2, 41]))):
+        spark.createDataFrame(part, CHAT_MESSAGES).coalesce(1).write.parquet(os.path.join(src, name))
+    stream = (spark.readStream.schema(CHAT_MESSAGES).option("maxFilesPerTrigger", 1)
+              .option("recursiveFileLookup", "true").parquet(src))
+    out = os.path.join(scratch_dir, "out")
+    q = (aggregates.window_counts(stream).writeStream.outputMode("append").format("parquet")
+         .option("path", out).option("checkpointLocation", os.path.join(scratch_dir, "ckpt"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {r.window_start.replace(tzinfo=dt.timezone.utc): r.message_count
+           for r in spark.read.parquet(out).collect()}
+    # Exactly two rows fall in 12:00-12:05; the one at 12:02 arrived after that
+    # window had closed and been emitted, so the stream reports one.
+    assert got == {t: 1}
+    # Windows ending after the final watermark (12:41 minus ten minutes) stay open.
+    assert t + dt.timedelta(minutes=30) not in got
