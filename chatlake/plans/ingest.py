@@ -29,9 +29,15 @@ from chatlake.streaming.ingest import (
 RELAY_TOPIC = "live-chat"
 
 
-def _names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog display names, read once and cut from their lineage."""
-    return frame_ops.channel_names(read_table(spark, tables_dir, "channel_catalog")).checkpoint()
+def _names(spark: SparkSession, tables_dir: str, freeze: bool = False) -> DataFrame:
+    """Catalog display names; with ``freeze``, read once and cut from their lineage.
+
+    A stream joins every micro-batch with the names, so it freezes them
+    (a reliable checkpoint in the shared folder) instead of re-reading the
+    catalog per batch; a batch job reads them once anyway.
+    """
+    names = frame_ops.channel_names(read_table(spark, tables_dir, "channel_catalog"))
+    return names.checkpoint() if freeze else names
 
 
 def normalize_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +78,7 @@ def ingest_frames_stream(spark: SparkSession, tables_dir: str, run_dir: str | No
     run_dir = run_dir or new_run_dir(spark, "ingest_frames_stream")
     table_path = f"{run_dir}/chat_messages"
     frames = read_stream_table(spark, tables_dir, "chat_frames")
-    rows = frames_to_chat_rows(frames, _names(spark, tables_dir))
+    rows = frames_to_chat_rows(frames, _names(spark, tables_dir, freeze=True))
     query = start_chat_ingest(rows, ChatTableBatchWriter(table_path), f"{run_dir}/checkpoint")
     query.awaitTermination()
     return read_chat_table(spark, table_path, partitioned=True).select(*CHAT_COLUMNS)
@@ -89,7 +95,7 @@ def publish_frames_to_topic(spark: SparkSession, tables_dir: str, run_dir: str |
     topic_path = f"{run_dir}/topic"
     frames = dedupe.dedupe_frames(read_stream_table(spark, tables_dir, "chat_frames"))
     normalized = frame_ops.normalize_frames(frames)
-    named = frame_ops.name_messages(normalized, _names(spark, tables_dir))
+    named = frame_ops.name_messages(normalized, _names(spark, tables_dir, freeze=True))
     query = topic.publish_stream(
         payloads.encode_messages(named), RELAY_TOPIC, f"{run_dir}/checkpoint", path=topic_path
     )

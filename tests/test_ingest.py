@@ -61,7 +61,7 @@ def test_frames_stream_equals_batch_across_restarts(spark, sf001, scratch_dir):
     src = os.path.join(scratch_dir, "frames_in")
     frames = read_table(spark, sf001, "chat_frames")
     frames.repartition(4).write.parquet(src)
-    names = ingest._names(spark, sf001)
+    names = ingest._names(spark, sf001, freeze=True)
     table = os.path.join(scratch_dir, "chat")
     ckpt = os.path.join(scratch_dir, "ckpt")
     stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", 1).parquet(src)
