@@ -161,34 +161,52 @@ def worklists(plan: DataFrame, shard: int | None = None, cap: int = WORKLIST_CAP
 
 
 def balance_check(plan: DataFrame, eligible: DataFrame, k: int = SHARD_COUNT) -> DataFrame:
-    """One row: shard loads, the gap, the largest weight and whether the plan is sound."""
-    loads = shard_summary(plan, k).agg(
-        F.max("follower_sum").alias("max_load"), F.min("follower_sum").alias("min_load")
+    """One row: shard loads, the gap, the largest weight and whether the plan is sound.
+
+    The shard totals, the plan rows and the eligible ids are stacked into one
+    DataFrame and reduced by a single aggregation.
+    """
+    loads = shard_summary(plan, k).select(
+        F.lit("load").alias("src"),
+        F.col("follower_sum").alias("load"),
+        F.lit(None).cast("bigint").alias("weight"),
+        F.lit(None).cast("string").alias("channel_id"),
     )
-    stats = plan.agg(
-        F.max("follower_count").alias("largest_weight"),
-        F.count(F.lit(1)).alias("assigned"),
-        F.countDistinct("channel_id").alias("distinct_assigned"),
+    assigned = plan.select(
+        F.lit("plan").alias("src"),
+        F.lit(None).cast("bigint").alias("load"),
+        F.col("follower_count").cast("bigint").alias("weight"),
+        "channel_id",
+    )
+    wanted = eligible.select(
+        F.lit("eligible").alias("src"),
+        F.lit(None).cast("bigint").alias("load"),
+        F.lit(None).cast("bigint").alias("weight"),
+        "channel_id",
     )
-    n_eligible = eligible.agg(F.countDistinct("channel_id").alias("eligible"))
-    # Three one-row aggregates, put side by side on a constant key.
-    one = F.lit(0).alias("_one")
-    out = (
-        loads.select("*", one)
-        .join(stats.select("*", one), "_one")
-        .join(n_eligible.select("*", one), "_one")
+    is_plan = F.col("src") == F.lit("plan")
+    stats = loads.unionByName(assigned).unionByName(wanted).agg(
+        F.max("load").alias("max_load"),
+        F.min("load").alias("min_load"),
+        F.coalesce(F.max("weight"), F.lit(0)).cast("bigint").alias("largest_weight"),
+        F.count_if(is_plan).alias("assigned"),
+        F.countDistinct(F.when(is_plan, F.col("channel_id"))).alias("distinct_assigned"),
+        F.countDistinct(F.when(F.col("src") == F.lit("eligible"), F.col("channel_id"))).alias(
+            "eligible"
+        ),
     )
-    return out.select(
+    gap = F.col("max_load") - F.col("min_load")
+    return stats.select(
         F.lit(k).cast("int").alias("shards"),
         "max_load",
         "min_load",
-        (F.col("max_load") - F.col("min_load")).alias("gap"),
-        F.coalesce("largest_weight", F.lit(0)).cast("bigint").alias("largest_weight"),
+        gap.alias("gap"),
+        "largest_weight",
         "assigned",
         "eligible",
         (
             (F.col("assigned") == F.col("eligible"))
             & (F.col("distinct_assigned") == F.col("assigned"))
-            & ((F.col("max_load") - F.col("min_load")) <= F.coalesce("largest_weight", F.lit(0)))
+            & (gap <= F.col("largest_weight"))
         ).alias("ok"),
     )

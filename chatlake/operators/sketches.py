@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.operators.activity import keyed, named_chatter
+from chatlake.session import shared_dir
 
 
 def distinct_chatters_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -78,14 +79,19 @@ def frequent_chatters_approx(
     reported only when its estimate is at least ``share * N - N / (k + 1)``,
     so nicknames far below the share never appear.
     """
+    spark = messages.sparkSession
+    shared_dir(spark)
     named = messages.filter(named_chatter()).select("nickname")
     summaries = named.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "nickname").agg(F.sum("count").alias("count"))
-    total = merged.filter("is_total").select(F.col("count").alias("n"), F.lit(0).alias("_one"))
-    counts = merged.filter(~F.col("is_total")).select("nickname", "count", F.lit(0).alias("_one"))
-    threshold = F.col("n") * F.lit(share) - F.col("n") / F.lit(k + 1)
-    return (
-        counts.join(total, "_one")
-        .filter(F.col("count") >= threshold)
-        .select("nickname", F.col("count").cast("bigint").alias("est_count"))
+    # The merged summaries hold at most k counters per task plus the total;
+    # checkpointing them ends the single pass over the data.
+    merged = (
+        summaries.groupBy("is_total", "nickname")
+        .agg(F.sum("count").alias("count"))
+        .checkpoint()
+    )
+    n = merged.filter("is_total").agg(F.sum("count")).first()[0] or 0
+    threshold = n * share - n / (k + 1)
+    return merged.filter(~F.col("is_total") & (F.col("count") >= F.lit(threshold))).select(
+        "nickname", F.col("count").cast("bigint").alias("est_count")
     )
