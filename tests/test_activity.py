@@ -1,4 +1,8 @@
-"""Activity reports against their SQL statements, plus edge cases on built rows."""
+"""Activity reports against their SQL statements, plus edge cases on built rows.
+
+Chat rows, channels, nicknames and API responses built inside these tests are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Catalog and live-listing jobs against their SQL statements, plus built cases."""
+"""Catalog and live-listing jobs against their SQL statements, plus built cases.
+
+Chat rows, channels, nicknames and API responses built inside these tests are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Ingest jobs: batch and stream equality, idempotent reruns, round trips and SQL."""
+"""Ingest jobs: batch and stream equality, idempotent reruns, round trips and SQL.
+
+Chat rows, channels, nicknames and API responses built inside these tests are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Sources and sinks: round trips through files, JDBC and the file-backed topic."""
+"""Sources and sinks: round trips through files, JDBC and the file-backed topic.
+
+Chat rows, channels, nicknames and API responses built inside these tests are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Maintenance jobs and monitoring reports against their SQL statements."""
+"""Maintenance jobs and monitoring reports against their SQL statements.
+
+Chat rows, channels, nicknames and API responses built inside these tests are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,8 @@
-"""Sharding jobs against recursive SQL, plus the worked cases and laws."""
+"""Sharding jobs against recursive SQL, plus the worked cases and laws.
+
+Chat rows, channels, nicknames and API responses built inside these tests are
+made up for the tests.
+"""
 
 from __future__ import annotations
 

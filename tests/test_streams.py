@@ -1,4 +1,8 @@
-"""Streaming aggregates against SQL, approximate aggregates against exact counts."""
+"""Streaming aggregates against SQL, approximate aggregates against exact counts.
+
+Chat rows, channels, nicknames and API responses built inside these tests are
+made up for the tests.
+"""
 
 from __future__ import annotations
 
