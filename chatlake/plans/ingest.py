@@ -161,7 +161,12 @@ def ingest_records_jdbc(
     """
     run_dir = run_dir or new_run_dir(spark, "ingest_records_jdbc")
     if url is None:
-        url = f"jdbc:derby:{run_dir.replace('file:', '')}/derby;create=true"
+        local_dir = run_dir.replace("file:", "")
+        # Keep the embedded database's log beside its files, not in the working directory.
+        spark.sparkContext._jvm.java.lang.System.setProperty(
+            "derby.stream.error.file", f"{local_dir}/derby.log"
+        )
+        url = f"jdbc:derby:{local_dir}/derby;create=true"
         properties = {"driver": DERBY_DRIVER, **(properties or {})}
     properties = properties or {}
     records = read_stream_table(spark, tables_dir, "chat_records")
