@@ -25,7 +25,7 @@ from chatlake.constants import (
     CMD_DONATION,
     DONATION,
 )
-from chatlake.operators.layout import spread
+from chatlake.operators.layout import broadcast_if_small, spread
 from chatlake.schemas import ENTRY_JSON, FRAME_JSON
 
 MESSAGE_COMMANDS = (CMD_CHAT, CMD_DONATION)
@@ -244,11 +244,12 @@ def name_messages(normalized: DataFrame, names: DataFrame) -> DataFrame:
     """Attach each message's channel display name; unknown channels give no rows.
 
     An inner equi-join on ``channel_id`` against the one-row-per-channel
-    dimension. Adaptive execution broadcasts the dimension when its measured
-    size is under the broadcast threshold and falls back to a shuffle join
-    otherwise.
+    dimension. Messages are skewed by channel (one channel may carry a third
+    of them), so the dimension is broadcast once its row count is checked to
+    be small; a larger catalog falls back to a shuffle join in which adaptive
+    execution splits the hot channel's partition.
     """
-    return normalized.join(names, "channel_id", "inner")
+    return normalized.join(broadcast_if_small(names), "channel_id", "inner")
 
 
 def to_chat_rows(named: DataFrame) -> DataFrame:
@@ -283,7 +284,7 @@ def frame_problems(frames: DataFrame, names: DataFrame) -> DataFrame:
         .when(F.col("_known").isNull(), F.lit("unknown_channel"))
     )
     return (
-        parsed.join(known, "channel_id", "left")
+        parsed.join(broadcast_if_small(known), "channel_id", "left")
         .select("channel_id", "received_at", "frame", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )

@@ -21,3 +21,21 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+# Largest dimension, in rows, that joins broadcast to every task.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when a count shows it has at most ``max_rows`` rows.
+
+    The count is one aggregate over the (small) dimension. Above the limit the
+    DataFrame is returned unmarked and the join shuffles, with adaptive
+    execution splitting any skewed key on the large side.
+    """
+    from pyspark.sql import functions as F
+
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if df.count() <= max_rows else df
