@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlake.functions.time import utc_date
 from chatlake.operators import frames as frame_ops
 from chatlake.operators import payloads
-from chatlake.functions.time import utc_date
-from chatlake.schemas import CHAT_COLUMNS
+from chatlake.operators.quality import delivery_lag
+from chatlake.schemas import CHAT_COLUMNS, PAYLOAD_JSON
 from chatlake.session import new_run_dir
 from chatlake.sinks.chat_table import append_new, overwrite_dates
 from chatlake.sources.tables import read_chat_table, read_stream_table, read_table
@@ -106,8 +107,6 @@ def publish_frames_to_topic(spark: SparkSession, tables_dir: str, run_dir: str |
 
 def published_messages(published: DataFrame) -> DataFrame:
     """Published records with their payload fields decoded."""
-    from chatlake.schemas import PAYLOAD_JSON
-
     data = F.from_json(F.col("value").cast("string"), PAYLOAD_JSON)
     return published.select(
         data["channelName"].alias("channel_name"),
@@ -284,8 +283,6 @@ SELECT * FROM reasons WHERE reason IS NOT NULL
 
 def frame_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel, how late chat entries reach the collector."""
-    from chatlake.operators.quality import delivery_lag
-
     frames = read_table(spark, tables_dir, "chat_frames")
     return delivery_lag(frame_ops.normalize_frames(frames))
 

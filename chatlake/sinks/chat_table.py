@@ -11,11 +11,12 @@ reads the touched days only, never the whole table.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.time import utc_date
 from chatlake.schemas import CHAT_COLUMNS
+from chatlake.sinks.versions import latest_version
 from chatlake.sources.tables import path_exists, read_chat_table
 
 
@@ -97,10 +98,8 @@ def write_clustered(rows: DataFrame, table_path: str, partitions: int | None = N
     )
 
 
-def read_current(spark, root: str) -> DataFrame:
+def read_current(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete version of a versioned chat table under ``root``."""
-    from chatlake.sinks.versions import latest_version
-
     path = latest_version(spark, root)
     if path is None:
         raise FileNotFoundError(f"no complete version under {root}")
