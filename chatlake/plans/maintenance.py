@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chatlake.functions.time import epoch_micros
 from chatlake.schemas import CHAT_COLUMNS
 from chatlake.session import new_run_dir
-from chatlake.sinks.chat_table import read_current, with_dt, write_clustered
+from chatlake.sinks.chat_table import by_date, read_current, with_dt, write_clustered
 from chatlake.sinks.files import transcript_lines, write_transcript
 from chatlake.sinks.versions import new_version_path
 from chatlake.sources.tables import read_chat_table, read_table
@@ -32,7 +32,7 @@ def dedupe_chat_messages(spark: SparkSession, tables_dir: str, out_root: str | N
     out_root = out_root or new_run_dir(spark, "dedupe_chat_messages")
     path = new_version_path(out_root)
     messages = read_table(spark, tables_dir, "chat_messages")
-    with_dt(messages).dropDuplicates(["dt", "id"]).write.partitionBy("dt").parquet(path)
+    by_date(with_dt(messages).dropDuplicates(["dt", "id"])).write.partitionBy("dt").parquet(path)
     return read_chat_table(spark, path, partitioned=True).select(*CHAT_COLUMNS)
 
 
@@ -72,7 +72,7 @@ def retention_purge(
     )
     path = new_version_path(out_root)
     kept = with_dt(read_table(spark, tables_dir, "chat_messages")).filter(F.col("dt") >= F.lit(cutoff))
-    kept.write.partitionBy("dt").parquet(path)
+    by_date(kept).write.partitionBy("dt").parquet(path)
     return read_chat_table(spark, path, partitioned=True).select(*CHAT_COLUMNS)
 
 

@@ -25,6 +25,17 @@ def with_dt(rows: DataFrame) -> DataFrame:
     return rows.select(*CHAT_COLUMNS, utc_date("ts").alias("dt"))
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """Rows laid out for a date-partitioned write.
+
+    The ``rebalance`` hint clusters rows by ``dt`` and lets adaptive
+    execution split a busy day over several tasks and merge quiet ones, so
+    each date gets a few files near the advisory partition size instead of
+    one small file per task and date.
+    """
+    return rows.hint("rebalance", "dt")
+
+
 def unstored(rows: DataFrame, table_path: str, dates: list | None = None) -> DataFrame:
     """Rows (with ``dt``) whose id is not yet in the table, one per id.
 
@@ -51,7 +62,7 @@ def append_new(rows: DataFrame, table_path: str) -> int:
         dates = [r.dt for r in staged.select("dt").distinct().collect()]
         if not dates:
             return 0
-        fresh = unstored(staged, table_path, dates)
+        fresh = by_date(unstored(staged, table_path, dates))
         observed = Observation("appended")
         fresh = fresh.observe(observed, F.count(F.lit(1)).alias("rows"))
         fresh.write.mode("append").partitionBy("dt").parquet(table_path)
@@ -63,7 +74,7 @@ def append_new(rows: DataFrame, table_path: str) -> int:
 def overwrite_dates(rows: DataFrame, table_path: str) -> None:
     """Replace exactly the date partitions that ``rows`` touch; others stay."""
     (
-        with_dt(rows)
+        by_date(with_dt(rows))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")

@@ -78,4 +78,4 @@ def transcript_lines(messages: DataFrame, with_channel: bool = True, tz: str = L
 
 def write_transcript(lines: DataFrame, path: str) -> None:
     """Write transcript lines as UTF-8 text, one folder per UTC date."""
-    lines.write.partitionBy("dt").text(path)
+    lines.hint("rebalance", "dt").write.partitionBy("dt").text(path)
