@@ -7,6 +7,7 @@ made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -18,11 +19,6 @@ from tests.oracle import assert_same, duck
 UTC = dt.timezone.utc
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
-
-
 @pytest.mark.parametrize(
     "job, sql, ordered",
     [
@@ -39,9 +35,11 @@ def con(sf001):
     ],
     ids=lambda x: getattr(x, "__name__", None),
 )
-def test_activity_matches_sql(spark, sf001, con, job, sql, ordered):
-    n = assert_same(job(spark, sf001), con, sql, ordered=ordered)
-    assert n > 0
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_activity_matches_sql(spark, data_root, folder, job, sql, ordered):
+    tables = os.path.join(data_root, folder)
+    n = assert_same(job(spark, tables), duck(tables), sql, ordered=ordered)
+    assert n > 0 or folder == "odd"
 
 
 def _msgs(spark, rows):
