@@ -93,3 +93,22 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_top_k_is_trimmed_before_the_shuffle(spark, sf001):
     plan = _plan(activity.top_chatters(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_partitioned_chat_table_prunes_dates(spark, sf001, scratch_dir):
+    import os
+
+    from chatlake.sinks.chat_table import write_clustered
+    from chatlake.sources.tables import read_table
+
+    write_clustered(read_table(spark, sf001, "chat_messages"), os.path.join(scratch_dir, "chat_messages.parquet"))
+    plan = _plan(dashboard.search_by_time_range(spark, scratch_dir))
+    assert "PartitionFilters: [isnotnull(dt" in plan and "(dt#" in plan
+    assert (
+        dashboard.search_by_time_range(spark, scratch_dir).count()
+        == dashboard.search_by_time_range(spark, sf001).count()
+    )
+    flagship = dashboard.recent_message_counts(spark, scratch_dir).collect()
+    assert [r.message_count for r in flagship] == [
+        r.message_count for r in dashboard.recent_message_counts(spark, sf001).collect()
+    ]
