@@ -73,6 +73,8 @@ def recent_message_counts(
         F.count(F.lit(1)).alias("message_count")
     )
     spine = window_spine(messages.sparkSession, as_of, minutes, n)
+    # The result has exactly n rows, so it is ordered inside one partition
+    # rather than through a range-partitioned global sort.
     return (
         spine.join(counts, "window_start", "left")
         .select(
@@ -80,7 +82,8 @@ def recent_message_counts(
             F.coalesce("message_count", F.lit(0)).cast("bigint").alias("message_count"),
             format_local("window_start", LOCAL_LABEL_FORMAT, tz).alias("label"),
         )
-        .orderBy(F.desc("window_start"))
+        .coalesce(1)
+        .sortWithinPartitions(F.desc("window_start"))
     )
 
 
