@@ -26,11 +26,28 @@ def channel_key(col: Column | str = "channel_name") -> Column:
     return F.lower(_col(col))
 
 
-def equals_ignore_case(col: Column | str, value: str) -> Column:
-    """``col`` equals ``value`` ignoring case; no trimming, nulls never match."""
+# Collation that ignores both case and accents (Spark's ICU-based collations).
+ACCENT_INSENSITIVE = "UNICODE_CI_AI"
+
+
+def equals_ignore_case(col: Column | str, value: str, ignore_accents: bool = False) -> Column:
+    """``col`` equals ``value`` ignoring case; no trimming, nulls never match.
+
+    With ``ignore_accents`` the comparison also ignores accents (``Café``
+    equals ``cafe``), through an accent-insensitive collation.
+    """
+    if ignore_accents:
+        return F.collate(_col(col), ACCENT_INSENSITIVE) == F.lit(value)
     return F.lower(_col(col)) == F.lower(F.lit(value))
 
 
+def contains_text(col: Column | str, keyword: str, ignore_accents: bool = False) -> Column:
+    """``col`` contains ``keyword`` literally (``%`` and ``_`` are ordinary), ignoring case."""
+    if ignore_accents:
+        return F.contains(F.collate(_col(col), ACCENT_INSENSITIVE), F.lit(keyword))
+    return F.contains(F.lower(_col(col)), F.lower(F.lit(keyword)))
+
+
 def clean_like_keyword(keyword: str) -> str:
     """Remove a backslash that precedes an ordinary character.
 

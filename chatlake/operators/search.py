@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.constants import SEARCH_LIMIT
-from chatlake.functions.text import equals_ignore_case, like_contains
+from chatlake.functions.text import contains_text, equals_ignore_case, like_contains
 from chatlake.sources.tables import restrict_time
 
 RESULT_COLUMNS = ["id", "ts", "nickname", "msg", "chat_type"]
@@ -60,12 +60,21 @@ def latest_matches(matches: DataFrame, limit: int = SEARCH_LIMIT) -> DataFrame:
 
 
 def message_search(
-    messages: DataFrame, channel: str, keyword: str, limit: int = SEARCH_LIMIT
+    messages: DataFrame,
+    channel: str,
+    keyword: str,
+    limit: int = SEARCH_LIMIT,
+    literal: bool = False,
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """The newest ``limit`` rows of a channel whose text matches ``%keyword%``.
 
     ``%`` and ``_`` in the keyword are wildcards and case is ignored. Ties on
     ``ts`` are broken by ``id`` descending; ``rank`` is the 1-based position.
+    With ``literal`` the keyword is matched as plain text; with
+    ``ignore_accents`` channel and text comparisons also ignore accents
+    (the keyword is then plain text, since accent folding applies to
+    equality and containment, not to LIKE patterns).
     With an empty keyword the whole channel history is returned unordered,
     with a null rank.
     """
@@ -74,10 +83,20 @@ def message_search(
         return channel_history(messages, channel).select(
             F.lit(None).cast("int").alias("rank"), *RESULT_COLUMNS
         )
-    hits = messages.filter(
-        equals_ignore_case("channel_name", channel) & like_contains("msg", keyword)
-    ).select(*RESULT_COLUMNS)
-    return latest_matches(hits, limit)
+    return latest_matches(
+        messages.filter(_keyword_filter(channel, keyword, literal, ignore_accents)).select(*RESULT_COLUMNS),
+        limit,
+    )
+
+
+def _keyword_filter(channel: str, keyword: str, literal: bool, ignore_accents: bool):
+    """Channel equality plus the keyword test: a LIKE pattern, or literal containment."""
+    text = (
+        contains_text("msg", keyword, ignore_accents)
+        if literal or ignore_accents
+        else like_contains("msg", keyword)
+    )
+    return equals_ignore_case("channel_name", channel, ignore_accents) & text
 
 
 def search_by_time_range(

@@ -129,3 +129,19 @@ def test_volume_change_fills_gaps(spark):
     out = sorted(timeseries.volume_change(_msgs(spark, rows)).collect(), key=lambda r: r.window_start)
     assert [r.message_count for r in out] == [2, 0, 0, 1]
     assert [r.change for r in out] == [2, -2, 0, 1]
+
+
+def test_literal_and_accent_insensitive_search(spark):
+    rows = [
+        (1, "Café", t(1, 0), "채팅", "n", "100% 확률"),
+        (2, "cafe", t(1, 1), "채팅", "n", "1000 확률"),
+        (3, "cafe", t(1, 2), "채팅", "n", "crème brûlée"),
+    ]
+    df = _msgs(spark, rows)
+    # As a pattern, % matches anything; as literal text it matches only itself.
+    assert sorted(r.id for r in search.message_search(df, "cafe", "100%").collect()) == [2]
+    assert search.message_search(df, "cafe", "100%", literal=True).collect() == []
+    literal = search.message_search(df, "café", "100%", literal=True, ignore_accents=True).collect()
+    assert [r.id for r in literal] == [1]
+    folded = search.message_search(df, "CAFE", "creme", ignore_accents=True).collect()
+    assert [r.id for r in folded] == [3]
