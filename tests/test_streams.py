@@ -130,3 +130,30 @@ def test_window_counts_drop_only_rows_behind_the_watermark(spark, scratch_dir):
     assert got == {t: 1}
     # Windows ending after the final watermark (12:41 minus ten minutes) stay open.
     assert t + dt.timedelta(minutes=30) not in got
+
+
+def test_running_counts_survive_a_restart(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from chatlake.schemas import CHAT_MESSAGES
+    from chatlake.sources.tables import read_table
+    from chatlake.streaming import aggregates
+
+    src = os.path.join(scratch_dir, "src")
+    read_table(spark, sf001, "chat_messages").repartition(3).write.parquet(src)
+    stream = spark.readStream.schema(CHAT_MESSAGES).option("maxFilesPerTrigger", 1).parquet(src)
+    log, ckpt = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ckpt")
+    q = (aggregates.running_counts(stream).writeStream.outputMode("update")
+         .foreachBatch(aggregates.ChangelogWriter(log)).option("checkpointLocation", ckpt)
+         .trigger(processingTime="0 seconds").start())
+    # Stop once the first batch has committed, then resume from the checkpoint.
+    while q.lastProgress is None or q.lastProgress.get("batchId", -1) < 0:
+        q.awaitTermination(0.5)
+    q.stop()
+    aggregates.start_changelog(aggregates.running_counts(stream), log, ckpt).awaitTermination()
+    got = {r.channel_key: (r.message_count, r.donation_count)
+           for r in aggregates.latest_per_key(spark, log, ["channel_key"]).collect()}
+    exact = (read_table(spark, sf001, "chat_messages").filter(F.col("channel_name").isNotNull())
+             .groupBy(F.lower("channel_name").alias("k"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("chat_type") == "후원").alias("d")))
+    assert got == {r.k: (r.n, r.d) for r in exact.collect()}
