@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatlake.constants import DONATION
 from chatlake.functions.text import channel_key
+from chatlake.sinks.versions import latest_version, new_version_path
 
 
 def window_counts(messages: DataFrame, minutes: int = 5, lateness: str = "10 minutes") -> DataFrame:
@@ -57,7 +58,11 @@ def channel_window_counts(messages: DataFrame, minutes: int = 5) -> DataFrame:
 
 
 class ChangelogWriter:
-    """``foreachBatch`` function appending each batch's updated rows with its batch id."""
+    """``foreachBatch`` function appending each batch's updated rows with its batch id.
+
+    The changelog is partitioned by ``batch_id``, so readers that start from a
+    compacted snapshot skip every batch the snapshot already covers.
+    """
 
     def __init__(self, path: str):
         self.path = path
@@ -65,8 +70,11 @@ class ChangelogWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
-            self.path
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("append")
+            .partitionBy("batch_id")
+            .parquet(self.path)
         )
 
 
@@ -82,17 +90,53 @@ def start_changelog(updates: DataFrame, path: str, checkpoint: str, available_no
     return stream.start()
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The current value per key from a changelog: its row of the highest batch id."""
-    log = spark.read.parquet(path)
+def _latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     return (
         log.groupBy(*keys)
-        .agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-        .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+        .agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("v"))
+        .select(*keys, *[F.col(f"v.{c}").alias(c) for c in values + ["batch_id"]])
     )
 
 
+def _current_rows(
+    spark: SparkSession, path: str, keys: list[str], snapshot_root: str | None
+) -> DataFrame:
+    log = spark.read.parquet(path)
+    base_path = latest_version(spark, snapshot_root) if snapshot_root else None
+    if base_path is not None:
+        base = spark.read.parquet(base_path)
+        covered = base.agg(F.max("batch_id")).first()[0]
+        if covered is not None:
+            # Only batches after the snapshot are read; older ones are pruned.
+            log = base.unionByName(log.filter(F.col("batch_id") > F.lit(covered)))
+    return _latest_rows(log, keys)
+
+
+def latest_per_key(
+    spark: SparkSession, path: str, keys: list[str], snapshot_root: str | None = None
+) -> DataFrame:
+    """The current value per key: its row of the highest batch id.
+
+    With ``snapshot_root``, the newest compacted snapshot is read together
+    with only the changelog batches written after it.
+    """
+    return _current_rows(spark, path, keys, snapshot_root).drop("batch_id")
+
+
+def compact_changelog(
+    spark: SparkSession, path: str, keys: list[str], snapshot_root: str
+) -> str:
+    """Write the current value per key (with its batch id) as a new snapshot version.
+
+    Readers passing ``snapshot_root`` to ``latest_per_key`` then skip every
+    batch the snapshot covers. Returns the snapshot folder.
+    """
+    target = new_version_path(snapshot_root)
+    _current_rows(spark, path, keys, snapshot_root).write.parquet(target)
+    return target
+
+
 def top_per_window(counts: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` channel keys with most rows per window, ties by key."""
     w = Window.partitionBy("window_start").orderBy(F.desc("message_count"), F.asc("channel_key"))

@@ -157,3 +157,22 @@ def test_running_counts_survive_a_restart(spark, sf001, scratch_dir):
              .groupBy(F.lower("channel_name").alias("k"))
              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("chat_type") == "후원").alias("d")))
     assert got == {r.k: (r.n, r.d) for r in exact.collect()}
+
+
+def test_compacted_changelog_gives_the_same_state(spark, scratch_dir):
+    from chatlake.streaming import aggregates
+
+    log = os.path.join(scratch_dir, "log")
+    writer = aggregates.ChangelogWriter(log)
+    schema = "channel_key string, message_count long"
+    writer(spark.createDataFrame([("a", 1), ("b", 5)], schema), 0)
+    writer(spark.createDataFrame([("a", 3)], schema), 1)
+    snaps = os.path.join(scratch_dir, "snapshots")
+    aggregates.compact_changelog(spark, log, ["channel_key"], snaps)
+    writer(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
+    plain = {r.channel_key: r.message_count for r in aggregates.latest_per_key(spark, log, ["channel_key"]).collect()}
+    from_snapshot = {
+        r.channel_key: r.message_count
+        for r in aggregates.latest_per_key(spark, log, ["channel_key"], snapshot_root=snaps).collect()
+    }
+    assert plain == from_snapshot == {"a": 3, "b": 7, "c": 1}
