@@ -58,6 +58,8 @@ def ingest_frames(spark: SparkSession, frames: DataFrame, names: DataFrame, tabl
 
     Returns the number of rows stored; empty input writes nothing.
     """
+    if frames.isEmpty():
+        return 0
     return append_new(frames_to_chat_rows(frames, names), table_path)
 
 

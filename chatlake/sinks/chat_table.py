@@ -52,21 +52,30 @@ def unstored(rows: DataFrame, table_path: str, dates: list | None = None) -> Dat
     return fresh.join(stored, ["dt", "id"], "left_anti")
 
 
+def _write_counted(rows: DataFrame, table_path: str) -> int:
+    observed = Observation("appended")
+    rows = by_date(rows).observe(observed, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("append").partitionBy("dt").parquet(table_path)
+    return int(observed.get.get("rows", 0))
+
+
 def append_new(rows: DataFrame, table_path: str) -> int:
     """Append chat rows whose ids the table does not hold yet; returns rows written.
 
-    Writes nothing when there are no new rows.
+    A first load (no table yet) needs no check and is written in one pass;
+    later appends stage the rows once to learn their dates and write nothing
+    when no row is new. Callers check their raw input for emptiness, which
+    is a cheap scan, before calling.
     """
+    spark = rows.sparkSession
+    if not path_exists(spark, table_path):
+        return _write_counted(with_dt(rows).dropDuplicates(["id"]), table_path)
     staged = with_dt(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         dates = [r.dt for r in staged.select("dt").distinct().collect()]
         if not dates:
             return 0
-        fresh = by_date(unstored(staged, table_path, dates))
-        observed = Observation("appended")
-        fresh = fresh.observe(observed, F.count(F.lit(1)).alias("rows"))
-        fresh.write.mode("append").partitionBy("dt").parquet(table_path)
-        return int(observed.get.get("rows", 0))
+        return _write_counted(unstored(staged, table_path, dates), table_path)
     finally:
         staged.unpersist()
 

@@ -151,3 +151,17 @@ def test_frame_lag_counts(spark, sf001):
     cols, rows = spark_rows(out)
     assert cols == ["channel_id", "entries", "late_entries", "max_lag_ms"]
     assert rows
+
+
+def test_empty_input_writes_nothing(spark, sf001, scratch_dir):
+    from chatlake.schemas import CHAT_FRAMES
+
+    table = os.path.join(scratch_dir, "chat")
+    empty = spark.createDataFrame([], CHAT_FRAMES)
+    assert ingest.ingest_frames(spark, empty, ingest._names(spark, sf001), table) == 0
+    assert not os.path.exists(table)
+    # Control frames only: a table is created but no message rows are stored twice.
+    frames = read_table(spark, sf001, "chat_frames")
+    stored = ingest.ingest_frames(spark, frames, ingest._names(spark, sf001), table)
+    assert stored > 0
+    assert ingest.ingest_frames(spark, frames, ingest._names(spark, sf001), table) == 0
