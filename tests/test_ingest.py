@@ -160,7 +160,7 @@ def test_empty_input_writes_nothing(spark, sf001, scratch_dir):
     empty = spark.createDataFrame([], CHAT_FRAMES)
     assert ingest.ingest_frames(spark, empty, ingest._names(spark, sf001), table) == 0
     assert not os.path.exists(table)
-    # Control frames only: a table is created but no message rows are stored twice.
+    # A first load stores every message; running it again stores none.
     frames = read_table(spark, sf001, "chat_frames")
     stored = ingest.ingest_frames(spark, frames, ingest._names(spark, sf001), table)
     assert stored > 0
