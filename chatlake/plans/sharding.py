@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from chatlake.constants import SHARD_COUNT, WORKLIST_CAP
 from chatlake.operators import sharding
-from chatlake.session import new_run_dir, shared_dir
+from chatlake.session import new_run_dir
 from chatlake.sinks.files import write_json_version, write_shards
 from chatlake.sources.channel_files import read_channel_list
 from chatlake.sources.tables import read_table
@@ -38,12 +38,12 @@ SHARD_FILE_SCHEMA = T.StructType(
 def publish_plan(spark: SparkSession, catalog: DataFrame, out_root: str, k: int = SHARD_COUNT) -> str:
     """Compute the single-pool plan, write one channel list per shard and a summary.
 
-    The plan is checkpointed once, so the shard files and the summary (one
-    JSON line per shard under ``summary``) come from the same assignment.
-    Returns the version folder holding ``shard=NN`` lists.
+    The assignment is deterministic (ties are broken by channel id), so the
+    shard files and the summary (one JSON line per shard under ``summary``)
+    describe the same plan. Returns the version folder holding ``shard=NN``
+    lists.
     """
-    shared_dir(spark)
-    plan = sharding.shard_plan(catalog, k).checkpoint()
+    plan = sharding.shard_plan(catalog, k)
     write_json_version(sharding.shard_summary(plan, k), f"{out_root}/summary")
     files = plan.select(
         F.col("channel_name").alias("channelName"),
