@@ -5,7 +5,8 @@ The chat table is a Parquet folder partitioned by ``dt``, the UTC date of
 by an anti-join on ``(dt, id)``, so replaying a batch after a failure adds
 nothing. The new rows are staged once and their distinct dates (a handful of
 values) restrict the stored side to exactly those partitions, so the check
-reads the touched days only, never the whole table.
+reads the touched days only, never the whole table. A first load has nothing
+to check against and is written in one pass.
 """
 
 from __future__ import annotations

@@ -108,3 +108,15 @@ def test_similar_names_against_brute_force(spark, sf001):
     got = catalog_jobs.similar_channel_names(spark, sf001).orderBy("rank").collect()
     assert [(r.distance, r.channel_name) for r in got] == want
     assert [r.rank for r in got] == list(range(1, len(want) + 1))
+
+
+def test_published_summary_matches_the_plan(spark, sf001, scratch_dir):
+    from chatlake.sinks.versions import latest_version
+
+    plan = jobs.publish_shard_plan(spark, sf001, out_root=scratch_dir)
+    written = spark.read.json(latest_version(spark, os.path.join(scratch_dir, "summary")))
+    expected = sharding.shard_summary(plan).collect()
+    got = sorted(written.collect(), key=lambda r: r.shard_id)
+    assert [(r.shard_id, r.follower_sum, r.channel_count, r.lead_channel_name) for r in got] == [
+        (r.shard_id, r.follower_sum, r.channel_count, r.lead_channel_name) for r in expected
+    ]
