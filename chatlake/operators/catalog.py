@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlake.functions.text import channel_key
 from chatlake.functions.time import hour_floor, ts_lit
 from chatlake.schemas import CATALOG_COLUMNS, FOLLOWER_BODY, LIVE_BODY
 
@@ -167,3 +168,41 @@ def closest_names(names: DataFrame, query: str, n: int = 5) -> DataFrame:
     top = scored.orderBy("distance", "channel_name").limit(n)
     order = Window.orderBy("distance", "channel_name")
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "channel_name", "distance")
+
+
+def engagement_by_run(pages: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per channel and listing run: viewers, messages in the hour before, and their ratio."""
+    items = live_items(pages).filter(F.col("channel_id").isNotNull())
+    ordering = F.struct(
+        F.col("viewer_count").isNull(),
+        -F.col("viewer_count"),
+        F.col("channel_name").isNull(),
+        F.col("channel_name"),
+    )
+    best = (
+        items.groupBy("channel_id", "run_at")
+        .agg(F.min_by(F.struct("channel_name", "viewer_count"), ordering).alias("b"))
+        .select("channel_id", "run_at", "b.channel_name", "b.viewer_count")
+    )
+    hourly = (
+        messages.filter(F.col("channel_name").isNotNull())
+        .groupBy(channel_key().alias("channel_key"), hour_floor("ts").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    keyed = best.select(
+        "*",
+        channel_key().alias("channel_key"),
+        F.timestamp_micros(F.unix_micros("run_at") - F.lit(3_600_000_000)).alias("hour"),
+    )
+    messages_before = F.coalesce(F.col("messages"), F.lit(0)).cast("bigint")
+    return keyed.join(hourly, ["channel_key", "hour"], "left").select(
+        "channel_id",
+        "run_at",
+        "channel_name",
+        "viewer_count",
+        messages_before.alias("messages"),
+        F.when(
+            F.col("viewer_count").isNotNull() & (F.col("viewer_count") != 0),
+            messages_before.cast("double") / F.col("viewer_count").cast("double"),
+        ).alias("chats_per_viewer"),
+    )

@@ -290,3 +290,50 @@ def similar_channel_names(spark: SparkSession, tables_dir: str, query: str = "pi
     """The catalog channel names closest to a typed name by edit distance."""
     names = read_table(spark, tables_dir, "channel_catalog").select("channel_name")
     return ops.closest_names(names, query, n)
+
+
+def engagement_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chats per viewer for every channel at every listing run, for trend charts.
+
+    Each run contributes one item per channel (most viewers, then lowest
+    name); its messages are the chat rows of the hour before the run under
+    the item's lower-cased name. Message counts are aggregated per channel
+    key and hour once, then joined to the items on (key, hour), so the chat
+    table is scanned once however many runs there are.
+    """
+    return ops.engagement_by_run(
+        read_table(spark, tables_dir, "live_pages"), read_table(spark, tables_dir, "chat_messages")
+    )
+
+
+ENGAGEMENT_TREND_SQL = """
+WITH items AS (
+  SELECT to_timestamp(floor(epoch(fetched_at) / 3600) * 3600) AS run_at,
+         json_extract_string(item, '$.channelId') AS channel_id,
+         json_extract_string(item, '$.channelName') AS channel_name,
+         CAST(json_extract(item, '$.concurrentUserCount') AS BIGINT) AS viewer_count
+  FROM (
+    SELECT fetched_at, unnest(CAST(json_extract(body, '$.content.data') AS JSON[])) AS item
+    FROM live_pages
+    WHERE json_type(CASE WHEN json_valid(body) THEN body END, '$.content.data') = 'ARRAY'
+  )
+), best AS (
+  SELECT channel_id, run_at, channel_name, viewer_count FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY channel_id, run_at
+      ORDER BY viewer_count DESC NULLS LAST, channel_name COLLATE "C" ASC NULLS LAST) AS rn
+    FROM items WHERE channel_id IS NOT NULL
+  ) WHERE rn = 1
+), hourly AS (
+  SELECT lower(channel_name) AS channel_key,
+         to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour, count(*) AS messages
+  FROM chat_messages WHERE channel_name IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT b.channel_id, b.run_at, b.channel_name, b.viewer_count,
+       coalesce(h.messages, 0) AS messages,
+       CASE WHEN b.viewer_count IS NOT NULL AND b.viewer_count <> 0
+            THEN CAST(coalesce(h.messages, 0) AS DOUBLE) / b.viewer_count END AS chats_per_viewer
+FROM best b
+LEFT JOIN hourly h ON h.channel_key = lower(b.channel_name) AND h.hour = b.run_at - INTERVAL 1 HOUR
+"""

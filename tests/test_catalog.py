@@ -34,6 +34,7 @@ def con(sf001):
         (jobs.refresh_catalog_followers, jobs.REFRESH_CATALOG_FOLLOWERS_SQL),
         (jobs.total_live_viewers, jobs.TOTAL_LIVE_VIEWERS_SQL),
         (jobs.chats_per_viewer, jobs.CHATS_PER_VIEWER_SQL),
+        (jobs.engagement_trend, jobs.ENGAGEMENT_TREND_SQL),
         (jobs.follower_lookup_failures, jobs.FOLLOWER_LOOKUP_FAILURES_SQL),
         (jobs.catalog_duplicates_report, jobs.CATALOG_DUPLICATES_REPORT_SQL),
         (live_jobs.channel_renames, live_jobs.CHANNEL_RENAMES_SQL),
