@@ -10,6 +10,8 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chatlake.operators import frames as frame_ops
@@ -165,3 +167,28 @@ def test_empty_input_writes_nothing(spark, sf001, scratch_dir):
     stored = ingest.ingest_frames(spark, frames, ingest._names(spark, sf001), table)
     assert stored > 0
     assert ingest.ingest_frames(spark, frames, ingest._names(spark, sf001), table) == 0
+
+
+# Arbitrary text, including emoji, control characters and quotes; surrogates
+# cannot be stored in Spark strings, so they are left out.
+_TEXT = st.one_of(st.none(), st.text(st.characters(blacklist_categories=("Cs",)), max_size=30))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(_TEXT, _TEXT, _TEXT, _TEXT), min_size=1, max_size=15))
+def test_encode_then_decode_is_identity(spark, rows):
+    import datetime as dt
+
+    df = spark.createDataFrame(rows, "channel_name string, chat_type string, nickname string, msg string")
+    encoded = payloads.encode_messages(df).select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        F.lit("live-chat").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.lit(dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    decoded = payloads.decode_records(encoded)
+    cols = ["channel_name", "chat_type", "nickname", "msg"]
+    assert _sorted_rows(decoded, cols) == _sorted_rows(df, cols)
