@@ -14,6 +14,7 @@ Layout:
 - ``operators``: DataFrame-to-DataFrame building blocks.
 - ``streaming``: Structured Streaming jobs built from the same operators.
 - ``plans``: runnable jobs that read a folder of tables and return a DataFrame.
+- ``cli``: ``python -m chatlake list`` / ``run`` for any job of ``plans``.
 """
 
 __version__ = "0.1.0"
