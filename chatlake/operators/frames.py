@@ -25,7 +25,7 @@ from chatlake.constants import (
     CMD_DONATION,
     DONATION,
 )
-from chatlake.operators.layout import broadcast_if_small, spread
+from chatlake.operators.layout import BROADCAST_ROW_LIMIT, broadcast_if_small, spread
 from chatlake.schemas import ENTRY_JSON, FRAME_JSON
 
 MESSAGE_COMMANDS = (CMD_CHAT, CMD_DONATION)
@@ -240,7 +240,9 @@ def message_id(channel_id: Column, frame: Column, pos: Column) -> Column:
     return F.xxhash64(channel_id, frame, pos)
 
 
-def name_messages(normalized: DataFrame, names: DataFrame) -> DataFrame:
+def name_messages(
+    normalized: DataFrame, names: DataFrame, max_broadcast_rows: int | None = None
+) -> DataFrame:
     """Attach each message's channel display name; unknown channels give no rows.
 
     An inner equi-join on ``channel_id`` against the one-row-per-channel
@@ -249,7 +251,8 @@ def name_messages(normalized: DataFrame, names: DataFrame) -> DataFrame:
     be small; a larger catalog falls back to a shuffle join in which adaptive
     execution splits the hot channel's partition.
     """
-    return normalized.join(broadcast_if_small(names), "channel_id", "inner")
+    limit = BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
+    return normalized.join(broadcast_if_small(names, limit), "channel_id", "inner")
 
 
 def to_chat_rows(named: DataFrame) -> DataFrame:

@@ -133,3 +133,23 @@ def test_spread_and_checked_broadcast(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_name_join_falls_back_to_a_shuffle_with_the_same_rows(spark, sf001):
+    from chatlake.operators import frames as ops
+    from chatlake.sources.tables import read_table
+
+    normalized = ops.normalize_frames(read_table(spark, sf001, "chat_frames"))
+    names = ops.channel_names(read_table(spark, sf001, "channel_catalog"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = ops.name_messages(normalized, names, max_broadcast_rows=0)
+        assert "BroadcastHashJoin" not in _plan(shuffled)
+        shuffled_rows = sorted(map(repr, shuffled.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    broadcast = ops.name_messages(normalized, names)
+    assert "BroadcastHashJoin" in _plan(broadcast)
+    assert sorted(map(repr, broadcast.collect())) == shuffled_rows
