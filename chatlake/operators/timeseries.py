@@ -185,3 +185,31 @@ def volume_change(messages: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFra
     return filled.withColumn(
         "change", (F.col("message_count") - F.lag("message_count", 1, 0).over(w)).cast("bigint")
     )
+
+
+def spike_windows(
+    filled: DataFrame, lookback: int = 12, factor: float = 3.0, min_count: int = 10
+) -> DataFrame:
+    """Windows whose count jumps far above the channel's recent level.
+
+    ``filled`` is a zero-filled per-channel series (``volume_change``). A
+    window is a spike when it has at least ``min_count`` rows and at least
+    ``factor`` times the median of the channel's previous ``lookback``
+    windows; the first window of a channel has no history and is never one.
+    The median runs over a bounded frame per channel, whose length is set by
+    time, not by message volume.
+    """
+    trailing = Window.partitionBy("channel_key").orderBy("window_start").rowsBetween(-lookback, -1)
+    # The frame holds at most ``lookback`` counts; its median is the middle of the sorted list.
+    recent = F.array_sort(F.collect_list("message_count").over(trailing))
+    n = F.size(recent)
+    upper = F.element_at(recent, (F.floor(n / 2) + 1).cast("int")).cast("double")
+    lower = F.element_at(recent, (F.floor((n + 1) / 2)).cast("int")).cast("double")
+    with_median = filled.withColumn(
+        "trailing_median", F.when(n > 0, (upper + lower) / F.lit(2.0))
+    )
+    return with_median.filter(
+        F.col("trailing_median").isNotNull()
+        & (F.col("message_count") >= F.lit(min_count))
+        & (F.col("message_count") >= F.lit(factor) * F.col("trailing_median"))
+    ).select("channel_key", "window_start", "message_count", "trailing_median")

@@ -145,3 +145,25 @@ def test_literal_and_accent_insensitive_search(spark):
     assert [r.id for r in literal] == [1]
     folded = search.message_search(df, "CAFE", "creme", ignore_accents=True).collect()
     assert [r.id for r in folded] == [3]
+
+
+def test_spikes_need_history_volume_and_a_jump(spark):
+    rows = []
+    rid = 0
+    # Made-up series: two quiet windows of 2 rows, then 12 rows, then 6 rows.
+    for minute, count in ((0, 2), (5, 2), (10, 12), (15, 6)):
+        for _ in range(count):
+            rows.append((rid, "c", t(1, minute), "채팅", "n", "x"))
+            rid += 1
+    spikes = timeseries.spike_windows(timeseries.volume_change(_msgs(spark, rows))).collect()
+    assert [(r.window_start.replace(tzinfo=UTC), r.message_count, r.trailing_median) for r in spikes] == [
+        (t(1, 10), 12, 2.0)
+    ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_spike_alerts_match_sql(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    n = assert_same(dashboard.chat_spike_alerts(spark, tables), duck(tables), dashboard.CHAT_SPIKE_ALERTS_SQL)
+    # Only the larger table has windows busy enough (ten rows) to qualify.
+    assert n > 0 or folder != "sf0.1"
