@@ -17,6 +17,7 @@ READ_ONLY_JOBS = [
     dashboard.recent_counts_all_channels,
     dashboard.ten_second_counts,
     dashboard.volume_change,
+    dashboard.chat_spike_alerts,
     dashboard.channel_history,
     dashboard.nickname_search,
     dashboard.message_search,
@@ -39,6 +40,7 @@ READ_ONLY_JOBS = [
     ingest.frame_delivery_lag,
     catalog.total_live_viewers,
     catalog.chats_per_viewer,
+    catalog.engagement_trend,
     catalog.similar_channel_names,
     catalog.follower_lookup_failures,
     catalog.catalog_duplicates_report,
