@@ -173,3 +173,27 @@ def keyword_counts(messages: DataFrame, k: int = 20) -> DataFrame:
     counts = words.groupBy("channel_key", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     ranked = top_k_per_group(counts, "channel_key", [F.desc("occurrences"), F.asc("word")], k)
     return ranked.select("channel_key", "rank", "word", "occurrences")
+
+
+def chatter_retention(messages: DataFrame, days: int = 7, tz: str = LOCAL_TZ) -> DataFrame:
+    """Per channel key and local day: chatters, those back within ``days`` days, and the share.
+
+    Each named chatter's active days in a channel are reduced to distinct
+    days first; ``lead`` then finds the next active day, so no pairs of days
+    are ever formed. A chatter is retained when the next day is at most
+    ``days`` days later.
+    """
+    active = (
+        keyed(messages)
+        .filter(named_chatter())
+        .select("channel_key", "nickname", local_date("ts", tz).alias("day"))
+        .distinct()
+    )
+    following = Window.partitionBy("channel_key", "nickname").orderBy("day")
+    with_next = active.withColumn("next_day", F.lead("day").over(following))
+    back = F.col("next_day").isNotNull() & (F.datediff("next_day", "day") <= F.lit(days))
+    return (
+        with_next.groupBy("channel_key", "day")
+        .agg(F.count(F.lit(1)).alias("chatters"), F.count_if(back).alias("returned"))
+        .withColumn("retention", F.col("returned").cast("double") / F.col("chatters").cast("double"))
+    )

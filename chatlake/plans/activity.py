@@ -232,3 +232,26 @@ def message_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frequent_chatters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chatters writing at least one percent of all named messages, in one pass."""
     return sketches.frequent_chatters_approx(_messages(spark, tables_dir))
+
+
+def chatter_retention(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per channel and Seoul day, the share of chatters who come back within a week."""
+    return activity.chatter_retention(_messages(spark, tables_dir), days)
+
+
+CHATTER_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT lower(channel_name) AS channel_key, nickname,
+         CAST(timezone('Asia/Seoul', ts) AS DATE) AS day
+  FROM chat_messages
+  WHERE channel_name IS NOT NULL AND nickname IS NOT NULL AND nickname <> '익명의 후원자'
+), nxt AS (
+  SELECT *, lead(day) OVER (PARTITION BY channel_key, nickname ORDER BY day) AS next_day FROM active
+)
+SELECT channel_key, day, count(*) AS chatters,
+       count(*) FILTER (WHERE next_day IS NOT NULL AND next_day - day <= 7) AS returned,
+       CAST(count(*) FILTER (WHERE next_day IS NOT NULL AND next_day - day <= 7) AS DOUBLE) / count(*)
+         AS retention
+FROM nxt
+GROUP BY channel_key, day
+"""

@@ -32,6 +32,7 @@ UTC = dt.timezone.utc
         (jobs.new_chatters_per_day, jobs.NEW_CHATTERS_PER_DAY_SQL, False),
         (jobs.chatter_overlap, jobs.CHATTER_OVERLAP_SQL, True),
         (jobs.keyword_counts, jobs.KEYWORD_COUNTS_SQL, False),
+        (jobs.chatter_retention, jobs.CHATTER_RETENTION_SQL, False),
     ],
     ids=lambda x: getattr(x, "__name__", None),
 )
@@ -95,3 +96,17 @@ def test_overlap_counts_shared_chatters(spark):
     ]
     out = activity.chatter_overlap(_msgs(spark, rows), "A").collect()
     assert [(r.rank, r.channel_key, r.shared_chatters) for r in out] == [(1, "c", 2), (2, "b", 1)]
+
+
+def test_retention_counts_returns_within_the_window(spark):
+    day = dt.timedelta(days=1)
+    rows = [
+        (1, "c", T0, "채팅", "a", "x"),
+        (2, "c", T0 + 3 * day, "채팅", "a", "x"),
+        (3, "c", T0, "채팅", "b", "x"),
+        (4, "c", T0 + 9 * day, "채팅", "b", "x"),
+        (5, "c", T0, "채팅", "b", "x"),
+    ]
+    out = {str(r.day): (r.chatters, r.returned) for r in activity.chatter_retention(_msgs(spark, rows)).collect()}
+    # T0 is 23:30 on 2 March in Seoul; "a" returns after three days, "b" only after nine.
+    assert out == {"2026-03-02": (2, 1), "2026-03-05": (1, 0), "2026-03-11": (1, 0)}

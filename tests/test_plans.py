@@ -32,6 +32,7 @@ READ_ONLY_JOBS = [
     activity.new_chatters_per_day,
     activity.chatter_overlap,
     activity.keyword_counts,
+    activity.chatter_retention,
     activity.distinct_chatters_approx,
     activity.message_length_quantiles,
     activity.frequent_chatters_approx,
