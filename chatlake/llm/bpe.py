@@ -9,7 +9,9 @@ Since every row loses one part, rows with equally many parts stay together.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,8 @@ from tokenizers import Tokenizer
 
 from chatlake.llm.arrays import slices
 
-# Distinct words whose tokens a task remembers.
-MEMORY = 300_000
+# Distinct chunks between white space whose tokens a task remembers.
+MEMORY = 800_000
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -43,11 +45,12 @@ class WordBpe:
         model = spec["model"]
         self.normalizer = Tokenizer.from_str(definition).normalizer
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        names = sorted(map(regex.escape, self.special), key=len, reverse=True)
-        self.special_pattern = regex.compile("(" + "|".join(names) + ")") if names else None
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = {name.encode(): i.to_bytes(4, "little") for name, i in special.items()}
+        names = sorted(map(re.escape, self.special), key=len, reverse=True)
+        self.special_pattern = re.compile(b"(" + b"|".join(names) + b")") if names else None
         vocab, end = model["vocab"], model["end_of_word_suffix"]
-        self.names = {i: name for name, i in [*vocab.items(), *self.special.items()]}
+        self.names = {i: name for name, i in [*vocab.items(), *special.items()]}
         letters = _byte_letters()
         self.inner = np.array([vocab[c] for c in letters])
         self.last = np.array([vocab[c + end] for c in letters])
@@ -56,7 +59,7 @@ class WordBpe:
         order = np.argsort(keys)
         self.keys, self.ranks = np.append(keys[order], _NEVER), np.append(order, _NEVER)
         self.merged = np.array([vocab[a + b] for a, b in pairs])
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = (left << 32) | right
@@ -113,38 +116,56 @@ class WordBpe:
         ranks[right, at[right]] = self._rank(parts[right, at[right]], parts[right, at[right] + 1])
         return parts, ranks, rows
 
-    def _words(self, text: str) -> list[str]:
-        """The pieces that are encoded apart; special tokens stand as they are."""
-        if self.special_pattern is None or not any(s in text for s in self.special):
-            return self.pattern.findall(self.normalizer.normalize_str(text))
-        pieces: list[str] = []
-        for part in self.special_pattern.split(text):
-            if part in self.special:
-                pieces.append("\0" + part)  # never a word: patterns leave no such start
-            else:
-                pieces += self.pattern.findall(self.normalizer.normalize_str(part))
-        return pieces
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's token ids, as little-endian 32-bit numbers."""
-        split = [self._words(text) for text in texts]
-        unknown = list({w for words in split for w in words if w not in self.known})
-        if unknown:
-            if len(self.known) + len(unknown) > MEMORY:
-                self.known = {}
-                unknown = list({w for words in split for w in words})
-            special = [w for w in unknown if w[0] == "\0" and w[1:] in self.special]
-            plain = [w for w in unknown if w[0] != "\0" or w[1:] not in self.special]
-            self.known |= zip(plain, self._merge([w.encode() for w in plain]))
-            self.known |= {w: self.special[w[1:]].to_bytes(4, "little") for w in special}
+    def _learn(self, chunks: list[bytes]) -> None:
+        """Remember the tokens of chunks of text without white space.
+
+        No piece of the split pattern holds white space and no character
+        composes with it, so a chunk's tokens don't depend on its neighbours.
+        """
+        plain = [chunk for chunk in chunks if chunk.isalpha()]  # ASCII letters: one piece
+        other = [chunk for chunk in chunks if not chunk.isalpha()]
+        texts = [
+            chunk.decode().lower()
+            if chunk.isascii()
+            else self.normalizer.normalize_str(chunk.decode("utf-8", "replace"))
+            for chunk in other
+        ]
+        pieces = ["\n".join(self.pattern.findall(text)).encode().split(b"\n") for text in texts]
+        words = list({*map(bytes.lower, plain), *(word for own in pieces for word in own if word)})
+        tokens = dict(zip(words, self._merge(words)))
+        tokens[b""] = b""
+        self.known |= zip(plain, map(tokens.__getitem__, map(bytes.lower, plain)))
+        self.known |= zip(other, [b"".join(map(tokens.__getitem__, own)) for own in pieces])
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The token ids of UTF-8 texts, each as little-endian 32-bit numbers."""
+        parts = [self.special_pattern.split(text) if self.special_pattern else [text] for text in texts]
+        split = [[part.split() for part in own[::2]] for own in parts]
+        chunks = {chunk for own in split for part in own for chunk in part}
+        unknown = [chunk for chunk in chunks if chunk not in self.known]
+        if len(self.known) + len(unknown) > MEMORY:
+            self.known, unknown = {}, list(chunks)
+        self._learn(unknown)
         known = self.known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        encoded = []
+        for own, part_chunks in zip(parts, split):
+            ids = [b"".join(map(known, chunk)) for chunk in part_chunks]
+            # Special tokens stand between the parts.
+            marks = [self.special[mark] for mark in own[1::2]] + [b""]
+            encoded.append(b"".join([x for pair in zip(ids, marks) for x in pair]))
+        return encoded
 
     def decode(self, ids: bytes) -> str:
         """The tokens' names, joined by spaces: the file names no other decoder."""
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def _loaded(definition: str) -> WordBpe:
+    """One encoder per worker process, which keeps its memory between tasks."""
+    return WordBpe(definition)
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id, n_tokens, ids (little-endian 32-bit numbers) and decoded, per row.
 
@@ -156,9 +177,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(definition.value)
+        bpe = _loaded(definition.value)
         for batch, texts in slices(batches):
-            ids = bpe.encode([text.decode("utf-8", "replace") for text in texts])
+            ids = bpe.encode(texts)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),

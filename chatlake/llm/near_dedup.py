@@ -31,8 +31,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 _BYTES = 8
 _hash = partial(xxh64_intdigest, seed=42)
-# Hashes whose bits are counted at once.
-_VOTES = 1 << 16
+_PLACES = np.arange(_BYTES) * 256
+_BITS_OF = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(int)
 # Postings above this size are split by two more byte positions.
 LARGE_POSTING = 1024
 
@@ -43,12 +43,11 @@ def _fingerprint(words: list[bytes], length: int) -> int:
         shingles = map(b" ".join, zip(*[words[i:] for i in range(length)]))
     else:
         shingles = [b" ".join(words)] if words else []
-    hashes = np.fromiter(map(_hash, shingles), np.uint64)
-    votes = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), _VOTES):
-        some = hashes[at : at + _VOTES].astype("<u8").view(np.uint8).reshape(-1, _BYTES)
-        votes += np.unpackbits(some, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(votes * 2 > len(hashes), bitorder="little").tobytes(), "little")
+    octets = np.fromiter(map(_hash, shingles), "<u8").view(np.uint8).reshape(-1, _BYTES)
+    # How often each position holds each byte value gives the votes for its bits.
+    counts = np.bincount((octets + _PLACES).ravel(), minlength=256 * _BYTES).reshape(_BYTES, 256)
+    votes = counts @ _BITS_OF
+    return int.from_bytes(np.packbits(votes * 2 > len(octets), bitorder="little").tobytes(), "little")
 
 
 def shingle_fingerprints(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:

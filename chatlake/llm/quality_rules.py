@@ -34,7 +34,7 @@ MIN_STRATUM = 100
 # order: symbols per character, word length, repeated words, breaks.
 MIN_SPREAD = (0.02, 0.05, 0.08, 0.05)
 # Distance, in robust standard deviations, beyond which a document is rejected.
-MAX_DISTANCE = 8.0
+MAX_DISTANCE = 10.0
 
 _DIMENSIONS = len(MIN_SPREAD)
 
@@ -134,59 +134,54 @@ def _stratum(by_source: bool) -> Column:
     return F.concat_ws("\1", F.lit(str(int(by_source))), *keys)
 
 
-def _distance(mean: str, factor: str, features: str = "features") -> Column:
-    """Mahalanobis distance by forward substitution in the covariance's Cholesky factor."""
-    solved: list[Column] = []
-    for i in range(_DIMENSIONS):
-        rest = F.col(features)[i] - F.col(mean)[i]
-        for j, value in enumerate(solved):
-            rest = rest - F.col(factor)[i * _DIMENSIONS + j] * value
-        solved.append(rest / F.col(factor)[i * _DIMENSIONS + i])
-    return F.sqrt(sum((value * value for value in solved[1:]), solved[0] * solved[0]))
+def _distance() -> Column:
+    """Mahalanobis distance: the length of the deviation after scaling it to unit spread."""
+    scaled = [
+        " + ".join(f"scaling[{i * _DIMENSIONS + j}] * (features[{j}] - mean[{j}])" for j in range(i + 1))
+        for i in range(_DIMENSIONS)
+    ]
+    return F.expr("sqrt(" + " + ".join(f"pow({value}, 2)" for value in scaled) + ")")
 
 
 def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean, Cholesky factor of the covariance and log determinant per group."""
-    x = [F.col("features")[i] for i in range(_DIMENSIONS)]
-    pairs = [(i, j) for i in range(_DIMENSIONS) for j in range(i + 1)]
+    """Mean, inverse Cholesky factor of the covariance and log determinant per group."""
+    size = range(_DIMENSIONS)
+    pairs = [(i, j) for i in size for j in range(i + 1)]
     sums = rows.groupBy(*keys).agg(
-        *[F.avg(x[i]).alias(f"m{i}") for i in range(_DIMENSIONS)],
-        *[F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i, j in pairs],
+        *[F.expr(f"avg(features[{i}]) AS m{i}") for i in size],
+        *[F.expr(f"covar_pop(features[{i}], features[{j}]) AS c{i}{j}") for i, j in pairs],
     )
-    factor: dict[tuple[int, int], str] = {}
+    # Each expression may use the ones before it. l: the factor; w: its inverse,
+    # which turns deviations into independent ones of unit spread.
+    steps = []
     for i, j in pairs:
-        value = F.col(f"c{i}{j}")
+        rest = f"c{i}{j}" + "".join(f" - l{i}{k} * l{j}{k}" for k in range(j))
         if i == j:
-            value = value + F.lit(MIN_SPREAD[i] ** 2)
-        for k in range(j):
-            value = value - F.col(factor[i, k]) * F.col(factor[j, k])
-        value = F.sqrt(F.greatest(value, F.lit(1e-12))) if i == j else value / F.col(factor[j, j])
-        factor[i, j] = f"l{i}{j}"
-        sums = sums.withColumn(factor[i, j], value)
-    square = [
-        F.col(factor[i, j]) if j <= i else F.lit(0.0)
-        for i in range(_DIMENSIONS)
-        for j in range(_DIMENSIONS)
-    ]
-    return sums.select(
+            steps.append(f"sqrt(greatest({rest} + {MIN_SPREAD[i] ** 2:.8f}D, 1e-12D)) AS l{i}{i}")
+        else:
+            steps.append(f"({rest}) / l{j}{j} AS l{i}{j}")
+    for i, j in pairs:
+        rest = ("1D" if i == j else "0D") + "".join(f" - l{i}{k} * w{k}{j}" for k in range(j, i))
+        steps.append(f"({rest}) / l{i}{i} AS w{i}{j}")
+    square = [f"w{i}{j}" if j <= i else "0D" for i in size for j in size]
+    return sums.selectExpr("*", *steps).selectExpr(
         *keys,
-        F.array(*[F.col(f"m{i}") for i in range(_DIMENSIONS)]).alias("mean"),
-        F.array(*square).alias("factor"),
-        sum((F.log(F.col(factor[i, i])) for i in range(1, _DIMENSIONS)), F.log(F.col("l00"))).alias(
-            "log_det"
-        ),
+        f"array({', '.join(f'm{i}' for i in size)}) AS mean",
+        f"array({', '.join(square)}) AS scaling",
+        f"{' + '.join(f'ln(l{i}{i})' for i in size)} AS log_det",
     )
 
 
 def fit(rows: DataFrame) -> DataFrame:
-    """MCD estimates from rows with ``document`` (lang, source) and ``statistics``.
+    """MCD estimates from rows with ``document`` (lang, source), ``statistics`` and
+    ``features``.
 
     Returns one row per stratum that has enough documents: stratum, mean and
-    factor. Rows that fail the fixed rules don't take part.
+    scaling. Rows that fail the fixed rules don't take part.
     """
     points = stored(
         rows.where(~base_failed())
-        .select(_features().alias("features"), F.array(_stratum(True), _stratum(False)).alias("strata"))
+        .select("features", F.array(_stratum(True), _stratum(False)).alias("strata"))
         .select("features", F.explode("strata").alias("stratum")),
         "quality-points",
     )
@@ -203,17 +198,17 @@ def fit(rows: DataFrame) -> DataFrame:
         for i in range(_DIMENSIONS)
     ]
     diagonal = [
-        spread[i] if i == j else F.lit(0.0) for i in range(_DIMENSIONS) for j in range(_DIMENSIONS)
+        1 / spread[i] if i == j else F.lit(0.0) for i in range(_DIMENSIONS) for j in range(_DIMENSIONS)
     ]
     robust = quartiles.where(F.col("n") >= MIN_STRATUM).select(
         "stratum",
         F.lit(0).alias("start"),
         F.array(*[F.col(f"q{i}")[1] for i in range(_DIMENSIONS)]).alias("mean"),
-        F.array(*diagonal).alias("factor"),
+        F.array(*diagonal).alias("scaling"),
         F.lit(0.0).alias("log_det"),
     )
     plain = _moments(points, ["stratum"]).select(
-        "stratum", F.lit(1).alias("start"), "mean", "factor", "log_det"
+        "stratum", F.lit(1).alias("start"), "mean", "scaling", "log_det"
     )
     estimates = stored(
         robust.unionByName(plain.join(robust.select("stratum"), "stratum", "left_semi")),
@@ -221,14 +216,14 @@ def fit(rows: DataFrame) -> DataFrame:
     )
     for _ in range(STEPS):
         placed = points.join(estimates, "stratum").select(
-            "stratum", "start", "features", _distance("mean", "factor").alias("distance")
+            "stratum", "start", "features", _distance().alias("distance")
         )
         reach = placed.groupBy("stratum", "start").agg(
             F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach")
         )
         core = placed.join(reach, ["stratum", "start"]).where(F.col("distance") <= F.col("reach"))
         estimates = stored(_moments(core, ["stratum", "start"]), "quality-step")
-    best = F.min_by(F.struct("mean", "factor"), F.struct("log_det", "start"))
+    best = F.min_by(F.struct("mean", "scaling"), F.struct("log_det", "start"))
     return stored(
         estimates.groupBy("stratum").agg(best.alias("best")).select("stratum", "best.*"),
         "quality-estimates",
@@ -241,20 +236,19 @@ def judge(rows: DataFrame, estimates: DataFrame) -> DataFrame:
         estimates.select(
             F.col("stratum").alias(f"{name}_stratum"),
             F.col("mean").alias(f"{name}_mean"),
-            F.col("factor").alias(f"{name}_factor"),
+            F.col("scaling").alias(f"{name}_scaling"),
         )
         for name in ("own", "pooled")
     )
     placed = (
-        rows.withColumn("features", _features())
-        .join(own, _stratum(True) == F.col("own_stratum"), "left")
+        rows.join(own, _stratum(True) == F.col("own_stratum"), "left")
         .join(pooled, _stratum(False) == F.col("pooled_stratum"), "left")
         .withColumn("mean", F.coalesce("own_mean", "pooled_mean"))
-        .withColumn("factor", F.coalesce("own_factor", "pooled_factor"))
+        .withColumn("scaling", F.coalesce("own_scaling", "pooled_scaling"))
     )
     far = F.coalesce(F.col("distance") > MAX_DISTANCE, F.lit(False))
     return (
-        placed.withColumn("distance", _distance("mean", "factor"))
+        placed.withColumn("distance", _distance())
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & ~far)
         .select("document", "statistics", "base_failed", "distance", "kept")
@@ -271,6 +265,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
         with_statistics(docs.select("doc_id", "text", "lang", "source")).select(
             F.struct("document.doc_id", "document.lang", "document.source").alias("document"),
             "statistics",
+            _features().alias("features"),
         ),
         "quality-statistics",
     )
