@@ -51,7 +51,8 @@ def source_targets(
     by_level = Window.orderBy(reached, F.col("source").asc_nulls_last())
     before = by_level.rowsBetween(Window.unboundedPreceding, -1)
     onward = by_level.rowsBetween(0, Window.unboundedFollowing)
-    # The level if all sources before this one stop at their caps.
+    # The level if all sources before this one stop at their caps. It holds from
+    # the first source whose cap it does not reach; later values are lower.
     level = (F.col("budget") - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum(
         "weight"
     ).over(onward)
@@ -60,7 +61,7 @@ def source_targets(
         .withColumn("cap", F.col("source_size").cast("double") * max_repeats)
         .withColumn("budget", F.sum("source_size").over(everything) * F.lit(budget_share))
         .withColumn("level", F.when(level <= reached, level))
-        .withColumn("level", F.min("level").over(everything))
+        .withColumn("level", F.max("level").over(everything))
         .select(
             "source",
             "source_size",
