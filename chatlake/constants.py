@@ -8,14 +8,9 @@ DONATION = "후원"
 ANONYMOUS_DONOR = "익명의 후원자"
 ANONYMOUS_UID = "anonymous"
 
-# Chat-socket command codes. Only the first two carry messages.
+# Chat-socket command codes that carry messages.
 CMD_CHAT = 93101
 CMD_DONATION = 93102
-CMD_PING = 0
-CMD_PONG = 10000
-CMD_CONNECT = 100
-CMD_SEND = 3101
-CMD_RECENT_HISTORY = 5101
 
 # Dashboard defaults: five closed five-minute windows, newest 100 search hits,
 # labels shown in Korean local time.

@@ -85,3 +85,16 @@ def split_words(col: Column | str) -> Column:
     """
     spaced = F.translate(F.lower(_col(col)), UNICODE_SPACES, " " * len(UNICODE_SPACES))
     return F.array_remove(F.split(spaced, " "), "")
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object, with nothing before or after it.
+
+    Spark's JSON parser stops after the first value. Inside a list that ends in
+    a zero, trailing text breaks the list or adds elements to it.
+    """
+    listed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"}
+    )
+    whole = (F.size(listed) == 2) & (F.get(listed, F.lit(1)) == "0")
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))

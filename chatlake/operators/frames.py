@@ -25,9 +25,12 @@ from chatlake.constants import (
     CMD_DONATION,
     DONATION,
 )
-from chatlake.operators.layout import BROADCAST_ROW_LIMIT, broadcast_if_small, spread
+from chatlake.functions.text import is_json_object
 from chatlake.schemas import ENTRY_JSON, FRAME_JSON
 
+# Milliseconds of the first and last moment that a timestamp can show.
+EARLIEST_TIME, LATEST_TIME = -62_135_596_800_000, 253_402_300_799_999
+
 MESSAGE_COMMANDS = (CMD_CHAT, CMD_DONATION)
 
 NORMALIZED_COLUMNS = [
@@ -43,7 +46,7 @@ NORMALIZED_COLUMNS = [
 
 def parse_frames(frames: DataFrame) -> DataFrame:
     """Add ``cmd`` and ``bdy``; both are null when the text is not a JSON object."""
-    parsed = F.from_json("frame", FRAME_JSON)
+    parsed = F.when(is_json_object(F.col("frame")), F.from_json("frame", FRAME_JSON))
     return frames.withColumn("cmd", parsed["cmd"]).withColumn("bdy", parsed["bdy"])
 
 
@@ -80,11 +83,13 @@ def _is_anonymous(m: Column) -> Column:
 
 def _profile(m: Column) -> Column:
     """The profile as a map: parsed from JSON text or from an inline object."""
-    return F.from_json(m["profile"], ENTRY_JSON)
+    return F.when(is_json_object(m["profile"]), F.from_json(m["profile"], ENTRY_JSON))
 
 
 def _msg_time(m: Column) -> Column:
-    return m["msgTime"].try_cast("bigint")
+    """Epoch milliseconds; null unless they fall in the years 1 to 9999."""
+    time = m["msgTime"].try_cast("bigint")
+    return F.when(time.between(EARLIEST_TIME, LATEST_TIME), time)
 
 
 def entry_is_valid(m: Column, profile: Column | None = None) -> Column:
@@ -208,7 +213,7 @@ def normalize_frames(frames: DataFrame, strict: bool = False, keep: list[str] |
     profiles are built inside the frame's row before the body is exploded.
     """
     keep = keep or []
-    base = classify_frames(parse_frames(spread(frames))).filter(F.size("bdy") > 0)
+    base = classify_frames(parse_frames(frames)).filter(F.size("bdy") > 0)
     base = base.withColumn("entries", entry_maps(F.col("bdy")))
     if strict:
         base = cut_at_first_bad_entry(base)
@@ -240,19 +245,16 @@ def message_id(channel_id: Column, frame: Column, pos: Column) -> Column:
     return F.xxhash64(channel_id, frame, pos)
 
 
-def name_messages(
-    normalized: DataFrame, names: DataFrame, max_broadcast_rows: int | None = None
-) -> DataFrame:
+def name_messages(normalized: DataFrame, names: DataFrame) -> DataFrame:
     """Attach each message's channel display name; unknown channels give no rows.
 
     An inner equi-join on ``channel_id`` against the one-row-per-channel
     dimension. Messages are skewed by channel (one channel may carry a third
-    of them), so the dimension is broadcast once its row count is checked to
-    be small; a larger catalog falls back to a shuffle join in which adaptive
-    execution splits the hot channel's partition.
+    of them). Spark broadcasts the dimension while its size in bytes is below
+    the session's threshold; beyond it, adaptive execution splits the hot
+    channel's partition of the shuffle join.
     """
-    limit = BROADCAST_ROW_LIMIT if max_broadcast_rows is None else max_broadcast_rows
-    return normalized.join(broadcast_if_small(names, limit), "channel_id", "inner")
+    return normalized.join(names, "channel_id", "inner")
 
 
 def to_chat_rows(named: DataFrame) -> DataFrame:
@@ -276,7 +278,7 @@ def frame_problems(frames: DataFrame, names: DataFrame) -> DataFrame:
     rules) and ``unknown_channel`` (no catalog name for the channel).
     Repeated frames are reported as often as they occur.
     """
-    parsed = parse_frames(spread(frames))
+    parsed = parse_frames(frames)
     known = names.select("channel_id", F.lit(True).alias("_known"))
     has_valid = F.exists(entry_maps(F.col("bdy")), lambda m: entry_is_valid(m))
     reason = (
@@ -287,7 +289,7 @@ def frame_problems(frames: DataFrame, names: DataFrame) -> DataFrame:
         .when(F.col("_known").isNull(), F.lit("unknown_channel"))
     )
     return (
-        parsed.join(broadcast_if_small(known), "channel_id", "left")
+        parsed.join(known, "channel_id", "left")
         .select("channel_id", "received_at", "frame", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )

@@ -114,7 +114,7 @@ def missing_field_rates(messages: DataFrame) -> DataFrame:
         )
     )
     return totals.select(stacked).withColumn(
-        "null_rate", F.col("null_rows").cast("double") / F.col("total_rows").cast("double")
+        "null_rate", F.try_divide(F.col("null_rows").cast("double"), F.col("total_rows").cast("double"))
     )
 
 

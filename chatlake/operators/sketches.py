@@ -18,10 +18,9 @@ from chatlake.session import shared_dir
 
 
 def distinct_chatters_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null nicknames per channel key."""
+    """Estimated distinct non-null nicknames per channel key; 0 if all are null."""
     return (
         keyed(messages)
-        .filter(F.col("nickname").isNotNull())
         .groupBy("channel_key")
         .agg(F.approx_count_distinct("nickname", rsd).cast("double").alias("est_chatters"))
     )

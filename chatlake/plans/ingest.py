@@ -96,7 +96,7 @@ def publish_frames_to_topic(spark: SparkSession, tables_dir: str, run_dir: str |
     """
     run_dir = run_dir or new_run_dir(spark, "publish_frames_to_topic")
     topic_path = f"{run_dir}/topic"
-    frames = dedupe.dedupe_frames(read_stream_table(spark, tables_dir, "chat_frames"))
+    frames = dedupe.distinct_frames(read_stream_table(spark, tables_dir, "chat_frames"))
     normalized = frame_ops.normalize_frames(frames)
     named = frame_ops.name_messages(normalized, _names(spark, tables_dir, freeze=True))
     query = topic.publish_stream(

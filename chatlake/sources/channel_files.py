@@ -33,14 +33,8 @@ def _list_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
         stream = fs.open(status.getPath())
         try:
             first = ""
-            for _ in range(4096):
-                b = stream.read()
-                if b < 0:
-                    break
-                ch = chr(b)
-                if not ch.isspace():
-                    first = ch
-                    break
+            while not first and (b := stream.read()) >= 0:
+                first = chr(b).strip()
         finally:
             stream.close()
         out.append((status.getPath().toString(), first))

@@ -20,12 +20,17 @@ from chatlake.sinks.versions import latest_version, new_version_path
 
 
 def window_counts(messages: DataFrame, minutes: int = 5, lateness: str = "10 minutes") -> DataFrame:
-    """Per channel key and epoch-aligned window, the count of rows (append mode)."""
+    """Per channel key and epoch-aligned window, the count of rows (append mode).
+
+    Rows without a channel are not counted, but they do advance the watermark,
+    so they are dropped after the aggregation: a filter before it would be
+    moved below the watermark.
+    """
     return (
         messages.withWatermark("ts", lateness)
-        .filter(F.col("channel_name").isNotNull())
         .groupBy(channel_key().alias("channel_key"), F.window("ts", f"{minutes} minutes"))
-        .agg(F.count(F.lit(1)).alias("message_count"))
+        .agg(F.count("channel_name").alias("message_count"))
+        .filter(F.col("message_count") > 0)
         .select(
             "channel_key",
             F.col("window.start").alias("window_start"),

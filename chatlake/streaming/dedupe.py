@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FRAME_KEY = ["channel_id", "received_at", "frame"]
 
@@ -17,3 +18,13 @@ def dedupe_frames(frames: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     is caught.
     """
     return frames.withWatermark("received_at", lateness).dropDuplicates(FRAME_KEY)
+
+
+def distinct_frames(frames: DataFrame) -> DataFrame:
+    """Keep one row per channel and frame text, however late a repeat arrives.
+
+    There is no watermark, so no late frame is lost. The state holds a channel
+    id and a 256-bit hash per distinct frame, and grows with their number.
+    """
+    hashed = frames.withColumn("frame_hash", F.unhex(F.sha2("frame", 256)))
+    return hashed.dropDuplicates(["channel_id", "frame_hash"]).drop("frame_hash")

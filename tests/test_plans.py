@@ -117,27 +117,6 @@ def test_partitioned_chat_table_prunes_dates(spark, sf001, scratch_dir):
     ]
 
 
-def test_spread_and_checked_broadcast(spark):
-    from chatlake.operators.layout import broadcast_if_small, spread
-
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 2
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    joined = _plan(big.join(broadcast_if_small(small, max_rows=100), "k"))
-    assert "BroadcastHashJoin" in joined
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        unmarked = _plan(big.join(broadcast_if_small(small, max_rows=5), "k"))
-        assert "BroadcastHashJoin" not in unmarked
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
 def test_name_join_falls_back_to_a_shuffle_with_the_same_rows(spark, sf001):
     from chatlake.operators import frames as ops
     from chatlake.sources.tables import read_table
@@ -147,7 +126,7 @@ def test_name_join_falls_back_to_a_shuffle_with_the_same_rows(spark, sf001):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = ops.name_messages(normalized, names, max_broadcast_rows=0)
+        shuffled = ops.name_messages(normalized, names)
         assert "BroadcastHashJoin" not in _plan(shuffled)
         shuffled_rows = sorted(map(repr, shuffled.collect()))
     finally:

@@ -43,8 +43,9 @@ def test_distinct_chatters_within_bounds(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     exact = {}
     for r in _messages(tables):
-        if r["channel_name"] is not None and r["nickname"] is not None:
-            exact.setdefault(r["channel_name"].lower(), set()).add(r["nickname"])
+        if r["channel_name"] is not None:
+            names = exact.setdefault(r["channel_name"].lower(), set())
+            names |= {r["nickname"]} - {None}
     got = {r.channel_key: r.est_chatters for r in activity.distinct_chatters_approx(spark, tables).collect()}
     assert set(got) == set(exact)
     for key, names in exact.items():
