@@ -121,10 +121,17 @@ def user_daily_chats(messages: DataFrame, nickname: str, tz: str = LOCAL_TZ) ->
 
 def daily_active_chatters(messages: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """Per local day: rows, distinct named chatters and distinct channel keys."""
-    return messages.groupBy(local_date("ts", tz).alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.countDistinct(F.when(named_chatter(), F.col("nickname"))).alias("active_chatters"),
-        F.countDistinct(channel_key()).alias("active_channels"),
+    # One row per day, channel and nickname first: the distinct counts multiply
+    # only those, not every message.
+    seen = messages.groupBy(
+        local_date("ts", tz).alias("day"),
+        channel_key().alias("channel_key"),
+        F.when(named_chatter(), F.col("nickname")).alias("chatter"),
+    ).agg(F.count(F.lit(1)).alias("messages"))
+    return seen.groupBy("day").agg(
+        F.sum("messages").alias("messages"),
+        F.countDistinct("chatter").alias("active_chatters"),
+        F.countDistinct("channel_key").alias("active_channels"),
     )
 
 

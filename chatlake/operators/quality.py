@@ -48,15 +48,17 @@ def late_messages(
     chunk's maximum is aggregated, a small window over the chunk maxima gives
     every chunk the maximum of all earlier chunks, and the running maximum
     inside a chunk (at most ``chunk_offsets`` rows) starts from that carry.
+    Equal ids share a chunk, so one shuffle by chunk serves both the removal of
+    repeats and the running maximum.
     """
     shift = max(0, (chunk_offsets - 1).bit_length())
-    rows = (
+    stored = (
         messages.select("id", "ts")
-        .dropDuplicates(["id"])
         .withColumn("partition", F.shiftright("id", ID_PARTITION_SHIFT).cast("int"))
         .withColumn("chunk", F.shiftright("id", shift))
     )
-    chunk_max = rows.groupBy("partition", "chunk").agg(F.max("ts").alias("chunk_max"))
+    rows = stored.repartition("partition", "chunk").dropDuplicates(["partition", "chunk", "id"])
+    chunk_max = stored.groupBy("partition", "chunk").agg(F.max("ts").alias("chunk_max"))
     earlier_chunks = (
         Window.partitionBy("partition").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -2,26 +2,26 @@
 
 Channels are given to shards by the longest-processing-time rule: take them
 by follower count, largest first, and give each to the shard with the
-smallest total so far (ties to the lowest shard index). Each choice depends
-on all earlier ones, so one pool is assigned by one task; the data that task
-sees is only ``(pool, channel_id, weight)`` of eligible channels. Large
-catalogs are split into independent pools (``groupBy(pool).applyInPandas``),
-which run in parallel, and shard numbers are rotated by pool so the
-heaviest channel of every pool does not land on the same shard.
+smallest total so far (ties to the lowest shard index). Which shard comes next
+depends on follower counts alone, so the rule runs over the distinct counts and
+how many channels have each. Among equal counts the choice soon repeats in
+turns of one channel per shard, so a count's result is a short list however
+many channels share it. Each channel then finds its shard by its rank within
+its count. No task ever holds a pool's channels.
 """
 
 from __future__ import annotations
 
 import heapq
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.constants import MIN_FOLLOWERS, SHARD_COUNT, WORKLIST_CAP
+from chatlake.session import shared_dir
 
-ASSIGNMENT_SCHEMA = "pool int, channel_id string, local_shard int, pool_pos int"
+TURNS_SCHEMA = "pool int, follower_count long, period int, shards array<int>, places array<int>"
 
 
 def one_per_channel(catalog: DataFrame) -> DataFrame:
@@ -56,49 +56,93 @@ def eligible_channels(catalog: DataFrame, min_followers: int = MIN_FOLLOWERS) ->
     return one_per_channel(catalog).filter(F.col("follower_count") >= F.lit(min_followers))
 
 
-def _assign_pool(k: int):
-    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf["channel_id"].to_numpy()
-        weights = pdf["follower_count"].to_numpy(dtype=np.int64)
-        order = np.lexsort((ids, -weights))
-        heap = [(0, s) for s in range(k)]
-        counts = [0] * k
-        shard = np.empty(len(order), dtype=np.int32)
-        pos = np.empty(len(order), dtype=np.int32)
-        for i, row in enumerate(order):
-            load, s = heapq.heappop(heap)
-            shard[i] = s
-            pos[i] = counts[s]
-            counts[s] += 1
-            heapq.heappush(heap, (load + int(weights[row]), s))
-        return pd.DataFrame(
-            {
-                "pool": np.full(len(order), int(pdf["pool"].iloc[0]), dtype=np.int32),
-                "channel_id": ids[order],
-                "local_shard": shard,
-                "pool_pos": pos,
-            }
+def _turns(k: int):
+    """For each follower count of a pool, the shards its channels go to, in order.
+
+    ``shards`` and ``places`` (the position in the shard's list) cover the first
+    channels; the last ``period`` entries then repeat, one place later each time.
+    """
+
+    def deal(counts: pd.DataFrame) -> pd.DataFrame:
+        counts = counts.sort_values("follower_count", ascending=False)
+        loads, sizes = [0] * k, [0] * k
+        periods, all_shards, all_places = [], [], []
+        for weight, n in zip(counts["follower_count"].tolist(), counts["n"].tolist()):
+            queue = [(load, shard) for shard, load in enumerate(loads)]
+            heapq.heapify(queue)
+            period = k if weight else 1
+            shards, places = [], []
+            # Once every shard had one of the last turns, all loads have grown alike.
+            while len(shards) < n and len(set(shards[-period:])) < period:
+                load, shard = queue[0]
+                heapq.heapreplace(queue, (load + weight, shard))
+                shards.append(shard)
+                places.append(sizes[shard])
+                sizes[shard] += 1
+            loads = [load for shard, load in sorted((shard, load) for load, shard in queue)]
+            rounds, odd = divmod(n - len(shards), period)
+            for turn, shard in enumerate(shards[-period:]):
+                more = rounds + (turn < odd)
+                loads[shard] += more * weight
+                sizes[shard] += more
+            periods.append(period)
+            all_shards.append(shards)
+            all_places.append(places)
+        return counts[["pool", "follower_count"]].assign(
+            period=periods, shards=all_shards, places=all_places
         )
 
-    return assign
+    return deal
 
 
 def assign_shards(channels: DataFrame, pool: F.Column | None = None, k: int = SHARD_COUNT) -> DataFrame:
     """Greedy balanced assignment of ``channels`` (``channel_id, follower_count``) per pool.
 
-    Returns ``pool, channel_id, local_shard, pool_pos``: the shard within the
-    pool and the order in which that shard received the channel.
+    Adds ``pool``, ``local_shard`` (the shard within the pool) and ``pool_pos``
+    (the order in which that shard received the channel). Channels are ranked
+    within ranges of the sorted catalog, so a count that very many channels
+    share is ranked by many tasks.
     """
+    shared_dir(channels.sparkSession)
     pool = pool if pool is not None else F.lit(0)
-    slim = channels.select(pool.cast("int").alias("pool"), "channel_id", "follower_count")
-    return slim.groupBy("pool").applyInPandas(_assign_pool(k), ASSIGNMENT_SCHEMA)
+    # The checkpoint fixes which range each channel is in.
+    ranged = (
+        channels.withColumn("pool", pool.cast("int"))
+        .repartitionByRange("pool", "follower_count", "channel_id")
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint()
+    )
+    count = ["pool", "follower_count"]
+    sizes = ranged.groupBy(*count, "_range").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy(*count).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*count, "_range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_offset"))
+    turns = (
+        sizes.groupBy(*count)
+        .agg(F.sum("n").alias("n"))
+        .groupBy("pool")
+        .applyInPandas(_turns(k), TURNS_SCHEMA)
+    )
+    in_range = Window.partitionBy(*count, "_range").orderBy("channel_id")
+    rank = F.col("_offset") + F.row_number().over(in_range) - 1
+    beyond = F.greatest(F.col("_rank") - F.size("shards") + F.col("period"), F.lit(0))
+    rounds = F.floor(beyond / F.col("period"))
+    turn = (F.col("_rank") - rounds * F.col("period")).cast("int")
+    return (
+        ranged.join(offsets, [*count, "_range"])
+        .withColumn("_rank", rank)
+        .join(turns, count)
+        .select(
+            *channels.columns,
+            "pool",
+            F.get("shards", turn).alias("local_shard"),
+            (F.get("places", turn) + rounds).cast("int").alias("pool_pos"),
+        )
+    )
 
 
 def shard_plan(catalog: DataFrame, k: int = SHARD_COUNT, min_followers: int = MIN_FOLLOWERS) -> DataFrame:
     """The single-pool plan: every eligible channel with ``shard_id`` and ``shard_pos``."""
-    channels = eligible_channels(catalog, min_followers)
-    assigned = assign_shards(channels, k=k)
-    return channels.join(assigned, "channel_id").select(
+    return assign_shards(eligible_channels(catalog, min_followers), k=k).select(
         "channel_id",
         "channel_name",
         "concurrent_user_count",
@@ -116,8 +160,7 @@ def first_hex_pool(channel_id: str = "channel_id") -> F.Column:
 def pooled_plan(catalog: DataFrame, k: int = SHARD_COUNT, min_followers: int = MIN_FOLLOWERS) -> DataFrame:
     """Balanced sharding per pool, with shard ids rotated by pool."""
     channels = eligible_channels(catalog, min_followers)
-    assigned = assign_shards(channels, pool=first_hex_pool(), k=k)
-    return channels.join(assigned, "channel_id").select(
+    return assign_shards(channels, pool=first_hex_pool(), k=k).select(
         "channel_id",
         "follower_count",
         "pool",

@@ -1,20 +1,18 @@
 """Approximate aggregates: distinct chatters, length quantiles, frequent chatters.
 
-Distinct counts and quantiles use Spark's own sketches (HyperLogLog++ and
-the Greenwald-Khanna quantile summary), which merge partial results across
-tasks. Frequent chatters use a Misra-Gries summary: each task keeps at most
-``k`` counters, the per-task summaries are summed, and every count is an
-undercount by at most ``N / (k + 1)``.
+All use Spark's own sketches (HyperLogLog++, the Greenwald-Khanna quantile
+summary and the frequent-items sketch), which merge partial results across
+tasks in bounded memory.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlake.operators.activity import keyed, named_chatter
-from chatlake.session import shared_dir
 
 
 def distinct_chatters_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -45,52 +43,19 @@ def message_length_quantiles(messages: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-SUMMARY_SCHEMA = "nickname string, count long, is_total boolean"
-
-
-def _misra_gries(k: int):
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            names = pdf["nickname"]
-            total += len(names)
-            counters = counters.add(names.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame(
-            {"nickname": counters.index.astype(object), "count": counters.to_numpy(), "is_total": False}
-        )
-        totals = pd.DataFrame({"nickname": [None], "count": [total], "is_total": [True]})
-        yield pd.concat([out, totals], ignore_index=True)
-
-    return summarize
-
-
 def frequent_chatters_approx(
-    messages: DataFrame, share: float = 0.01, k: int = 2000
+    messages: DataFrame, share: float = 0.01, tracked: int = 10_000
 ) -> DataFrame:
     """Named chatters holding at least ``share`` of named rows, in one bounded-memory pass.
 
-    Every nickname with at least ``share`` of the N rows is reported; the
-    estimate undercounts by at most ``N / (k + 1)``, and a nickname is
-    reported only when its estimate is at least ``share * N - N / (k + 1)``,
-    so nicknames far below the share never appear.
+    ``tracked`` nicknames are followed at a time. The sketch's counts exceed the
+    true ones by at most about ``3.5 / tracked`` of all rows, so every nickname
+    that holds the share is reported.
     """
-    spark = messages.sparkSession
-    shared_dir(spark)
-    named = messages.filter(named_chatter()).select("nickname")
-    summaries = named.mapInPandas(_misra_gries(k), SUMMARY_SCHEMA)
-    # The merged summaries hold at most k counters per task plus the total;
-    # checkpointing them ends the single pass over the data.
-    merged = (
-        summaries.groupBy("is_total", "nickname")
-        .agg(F.sum("count").alias("count"))
-        .checkpoint()
-    )
-    n = merged.filter("is_total").agg(F.sum("count")).first()[0] or 0
-    threshold = n * share - n / (k + 1)
-    return merged.filter(~F.col("is_total") & (F.col("count") >= F.lit(threshold))).select(
-        "nickname", F.col("count").cast("bigint").alias("est_count")
+    top = F.expr(f"approx_top_k(nickname, {min(ceil(1 / share) * 2, tracked)}, {tracked})")
+    found = messages.filter(named_chatter()).agg(top.alias("top"), F.count(F.lit(1)).alias("n"))
+    return (
+        found.select("n", F.inline("top").alias("nickname", "est_count"))
+        .filter(F.col("est_count") >= F.col("n") * F.lit(share))
+        .select("nickname", "est_count")
     )

@@ -157,9 +157,10 @@ def ten_second_counts(
 def volume_change(messages: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Per channel, every window from its first to its last message, with change.
 
-    Counts are aggregated first; each channel's span of windows is generated
-    from its first and last counted window (its length is set by time, not by
-    message volume), joined back to the counts, and ``lag`` runs per channel.
+    Counts are aggregated first. Each counted window then brings the empty
+    windows up to the channel's next one, so a long silence is spread over its
+    own row only and nothing is joined. The change is against the window
+    before, which counts as 0 before the first.
     """
     step_s = minutes * 60
     counts = (
@@ -167,23 +168,30 @@ def volume_change(messages: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFra
         .groupBy(channel_key().alias("channel_key"), floor_time("ts", step_s).alias("window_start"))
         .agg(F.count(F.lit(1)).alias("message_count"))
     )
-    spans = counts.groupBy("channel_key").agg(
-        F.min("window_start").alias("first"), F.max("window_start").alias("last")
-    )
-    spine = spans.select(
-        "channel_key",
-        F.explode(
-            F.sequence("first", "last", F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes)))
-        ).alias("window_start"),
-    )
-    filled = spine.join(counts, ["channel_key", "window_start"], "left").select(
-        "channel_key",
-        "window_start",
-        F.coalesce("message_count", F.lit(0)).cast("bigint").alias("message_count"),
-    )
     w = Window.partitionBy("channel_key").orderBy("window_start")
-    return filled.withColumn(
-        "change", (F.col("message_count") - F.lag("message_count", 1, 0).over(w)).cast("bigint")
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
+    adjacent = F.lag("window_start").over(w) == F.col("window_start") - step
+    before = F.when(adjacent, F.lag("message_count").over(w)).otherwise(F.lit(0))
+    last_empty = F.coalesce(F.lead("window_start").over(w) - step, F.col("window_start"))
+    count = F.col("message_count")
+    return (
+        counts.select("channel_key", "window_start", count, before.alias("before"), last_empty.alias("until"))
+        .select(
+            "channel_key",
+            count,
+            "before",
+            F.posexplode(F.sequence("window_start", "until", step)).alias("gap", "window_start"),
+        )
+        .select(
+            "channel_key",
+            "window_start",
+            F.when(F.col("gap") == 0, count).otherwise(F.lit(0)).cast("bigint").alias("message_count"),
+            F.when(F.col("gap") == 0, count - F.col("before"))
+            .when(F.col("gap") == 1, -count)
+            .otherwise(F.lit(0))
+            .cast("bigint")
+            .alias("change"),
+        )
     )
 
 

@@ -2,7 +2,7 @@
 
 Every read-only job is planned on the test tables and its physical plan is
 checked: no nested-loop or cartesian joins, Python only where the design puts
-it (the shard assignment and the heavy-hitter summary), time predicates
+it (the shard assignment), time predicates
 pushed into the Parquet scan, and per-channel top-k trimmed before the shuffle.
 """
 
@@ -59,8 +59,7 @@ READ_ONLY_JOBS = [
     reports.missing_field_rates,
 ]
 
-PYTHON_ALLOWED = {"frequent_chatters_approx", "shard_summary", "balance_shards_pooled",
-                  "shard_balance_check"}
+PYTHON_ALLOWED = {"shard_summary", "balance_shards_pooled", "shard_balance_check"}
 
 
 def _plan(df) -> str:
@@ -93,6 +92,15 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<channel_name:string,nickname:string>" in plan
 
 
+def test_late_messages_are_shuffled_once_by_chunk(spark, sf001):
+    plan = _plan(reports.late_message_report(spark, sf001))
+    assert "hashpartitioning(id#" not in plan
+
+
+def test_volume_change_joins_nothing(spark, sf001):
+    assert "Join" not in _plan(dashboard.volume_change(spark, sf001))
+
+
 def test_top_k_is_trimmed_before_the_shuffle(spark, sf001):
     plan = _plan(activity.top_chatters(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan

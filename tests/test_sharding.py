@@ -88,6 +88,23 @@ def test_balance_laws(spark, weights):
     assert check.assigned == sum(1 for w in weights if w >= 5000)
 
 
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(st.sampled_from([0, 5000, 5001, 9999, 70_000, 1_000_000]), max_size=120),
+    st.integers(min_value=1, max_value=5),
+)
+def test_equal_counts_are_dealt_as_one_by_one(spark, weights, k):
+    cat = _catalog(spark, [(f"c{i}", f"{i:08x}", 1, w) for i, w in enumerate(weights)])
+    loads, sizes, want = [0] * k, [0] * k, {}
+    for weight, i in sorted((-w, i) for i, w in enumerate(weights)):
+        shard = loads.index(min(loads))
+        want[f"{i:08x}"] = (shard, sizes[shard])
+        loads[shard] -= weight
+        sizes[shard] += 1
+    plan = sharding.shard_plan(cat, k=k, min_followers=0).collect()
+    assert {r.channel_id: (r.shard_id, r.shard_pos) for r in plan} == want
+
+
 def test_similar_names_against_brute_force(spark, sf001):
     import pyarrow.parquet as pq
 

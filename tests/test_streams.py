@@ -92,13 +92,13 @@ def test_frequent_chatters_with_small_summary(spark):
     import datetime as dt
 
     t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    # A heavy hitter among many one-off nicknames, with a summary of 50 counters.
+    # A heavy hitter among many one-off nicknames, with far fewer of them tracked.
     rows = [(i, "c", t, "채팅", "hot", "m") for i in range(3000)]
     rows += [(10_000 + i, "c", t, "채팅", f"u{i}", "m") for i in range(7000)]
     df = spark.createDataFrame(rows, CHAT_MESSAGES).repartition(4)
-    got = {r.nickname: r.est_count for r in sketches.frequent_chatters_approx(df, k=50).collect()}
+    got = {r.nickname: r.est_count for r in sketches.frequent_chatters_approx(df, tracked=200).collect()}
     assert set(got) == {"hot"}
-    assert 3000 - 10_000 / 51 <= got["hot"] <= 3000
+    assert abs(got["hot"] - 3000) <= 10_000 * 3.5 / 200
 
 
 def test_window_counts_drop_only_rows_behind_the_watermark(spark, scratch_dir):
