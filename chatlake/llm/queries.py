@@ -22,6 +22,8 @@ from chatlake.llm import (
     simhash,
     url_filter,
 )
+from chatlake.llm.storage import stored
+from chatlake.llm.text import hex16
 
 URL_RULES = [
     url_filter.Rule("allow", "org", "/"),
@@ -31,6 +33,8 @@ URL_RULES = [
     url_filter.Rule("block", "com", "/de/"),
 ]
 GOOD_SCORE = 0.7
+# Ids divisible by this are looked up among all fingerprints.
+SEARCHED_IDS = 100
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -59,8 +63,20 @@ def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fingerprint_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document, its fingerprint and how it reacts to a half-replaced text."""
-    return simhash.edit_report(_table(spark, tables, "documents"))
+    """Per document, its fingerprint and how it reacts to a half-replaced text.
+
+    Every hundredth id is also searched for: ``n_near`` counts the documents,
+    itself included, whose fingerprints differ in at most three bits.
+    """
+    report = stored(simhash.edit_report(_table(spark, tables, "documents")), "fingerprint-report")
+    prints = report.select("doc_id", F.conv("fingerprint", 16, -10).cast("long").alias("fingerprint"))
+    searched = F.col("doc_id") % SEARCHED_IDS == 0
+    near = simhash.count_near(prints, prints.where(searched)).select(
+        hex16(F.col("fingerprint")).alias("near_fingerprint"), "n_near"
+    )
+    return report.join(
+        near, searched & (F.col("fingerprint") == F.col("near_fingerprint")), "left"
+    ).drop("near_fingerprint")
 
 
 def filter_page_urls(spark: SparkSession, tables: str) -> DataFrame:

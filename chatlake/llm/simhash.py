@@ -40,50 +40,73 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / F.lit(float(BITS))
 
 
-def pairs_within(prints: DataFrame, radius: int = 3, spare: int = 3) -> DataFrame:
-    """All pairs of distinct fingerprints that differ in at most ``radius`` bits.
+def _matches(left: DataFrame, right: DataFrame, radius: int, spare: int) -> DataFrame:
+    """Join rows ``a`` and ``b`` whose fingerprints differ in at most ``radius`` bits.
 
     The bits are cut into ``radius + spare`` blocks. Two fingerprints within the
     radius agree in at least ``spare`` whole blocks, so a table for each choice
-    of ``spare`` blocks, keyed by those blocks, finds every pair. A pair is
-    reported only by the first table that holds it. Nulls are left out.
+    of ``spare`` blocks, keyed by those blocks, finds every match. A match is
+    reported only by the first table that holds it.
     """
     count = radius + spare
     edges = [BITS * i // count for i in range(count + 1)]
+    tables = list(combinations(range(count), spare))
 
     def block(value: Column, i: int) -> Column:
         mask = (1 << (edges[i + 1] - edges[i])) - 1
         return F.shiftrightunsigned(value, edges[i]).bitwiseAND(F.lit(mask))
 
-    value = F.col("fingerprint")
-    tables = list(combinations(range(count), spare))
-    keyed = prints.where(value.isNotNull()).select("fingerprint").distinct()
-    keyed = keyed.select(
-        value.alias("fingerprint"),
-        F.posexplode(
-            F.array(*[F.xxhash64(*[block(value, i) for i in table]) for table in tables])
-        ).alias("table", "key"),
-    )
-    a, b = keyed.alias("a"), keyed.alias("b")
-    equal = [block(F.col("a.fingerprint"), i) == block(F.col("b.fingerprint"), i) for i in range(count)]
+    def keyed(prints: DataFrame) -> DataFrame:
+        value = F.col("fingerprint")
+        keys = [F.xxhash64(*[block(value, i) for i in table]) for table in tables]
+        return prints.where(value.isNotNull()).select("*", F.posexplode(F.array(*keys)).alias("table", "key"))
+
+    one, other = F.col("a.fingerprint"), F.col("b.fingerprint")
+    equal = [block(one, i) == block(other, i) for i in range(count)]
     first = F.coalesce(
         *[
             F.when(F.forall(F.array(*[equal[i] for i in table]), lambda x: x), F.lit(n))
             for n, table in enumerate(tables)
         ]
     )
-    distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
-    return a.join(
-        b,
+    return keyed(left).alias("a").join(
+        keyed(right).alias("b"),
         (F.col("a.table") == F.col("b.table"))
         & (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.fingerprint") < F.col("b.fingerprint"))
-        & (distance <= radius)
+        & (F.bit_count(one.bitwiseXOR(other)) <= radius)
         & (first == F.col("a.table")),
-    ).select(
-        F.col("a.fingerprint").alias("fingerprint"),
-        F.col("b.fingerprint").alias("other"),
-        distance.alias("distance"),
+    )
+
+
+def pairs_within(prints: DataFrame, radius: int = 3, spare: int = 3) -> DataFrame:
+    """All pairs of distinct fingerprints that differ in at most ``radius`` bits.
+
+    Returns fingerprint, other (the larger one) and distance. Nulls are left out.
+    """
+    distinct = prints.select("fingerprint").distinct()
+    one, other = F.col("a.fingerprint"), F.col("b.fingerprint")
+    return (
+        _matches(distinct, distinct, radius, spare)
+        .where(one < other)
+        .select(
+            one.alias("fingerprint"),
+            other.alias("other"),
+            F.bit_count(one.bitwiseXOR(other)).alias("distance"),
+        )
+    )
+
+
+def count_near(prints: DataFrame, wanted: DataFrame, radius: int = 3, spare: int = 2) -> DataFrame:
+    """For each fingerprint in ``wanted``, how many rows of ``prints`` lie within ``radius``.
+
+    Returns fingerprint and n_near; a fingerprint without a match has no row.
+    Rows with equal fingerprints are searched for, and found, as one.
+    """
+    sizes = prints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    return (
+        _matches(wanted.select("fingerprint").distinct(), sizes, radius, spare)
+        .groupBy(F.col("a.fingerprint").alias("fingerprint"))
+        .agg(F.sum("b.n").alias("n_near"))
     )
 
 

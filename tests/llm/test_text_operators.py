@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
-from chatlake.llm import bpe, near_dedup, quality_rules, simhash, url_filter
+from chatlake.llm import bpe, near_dedup, quality_rules, queries, simhash, url_filter
 from chatlake.llm.components import components
 from tests.llm.rows import SCHEMA, documents
 
@@ -133,6 +133,22 @@ def test_pairs_within_a_radius(spark):
     assert set(pairs) == expected
 
 
+def test_searched_documents_count_their_neighbours(spark, scratch_dir):
+    rng = np.random.default_rng(6)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choice(words, 200)) for _ in range(4)]
+    rows = [(i * 50, texts[i % 4] + (" end" if i % 3 else ""), "en", "s") for i in range(24)]
+    rows += [(1, None, "en", "s"), (100_000, "", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    found = queries.fingerprint_documents(spark, scratch_dir).collect()
+    assert len(found) == len(rows)
+    prints = {r.doc_id: int(r.fingerprint, 16) for r in found}
+    for r in found:
+        near = sum((prints[r.doc_id] ^ p).bit_count() <= 3 for p in prints.values())
+        assert r.n_near == (near if r.doc_id % 100 == 0 else None)
+
+
 def test_url_rules(spark):
     rules = [url_filter.Rule(*r) for r in (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("block", "com", "/de/"))]
     urls = {
