@@ -11,6 +11,8 @@ to check against and is written in one pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -60,23 +62,30 @@ def _write_counted(rows: DataFrame, table_path: str) -> int:
     return int(observed.get.get("rows", 0))
 
 
-def append_new(rows: DataFrame, table_path: str) -> int:
+def append_new(
+    rows: DataFrame, table_path: str, announce: Callable[[int], None] | None = None
+) -> int:
     """Append chat rows whose ids the table does not hold yet; returns rows written.
 
     A first load (no table yet) needs no check and is written in one pass;
     later appends stage the rows once to learn their dates and write nothing
     when no row is new. Callers check their raw input for emptiness, which
-    is a cheap scan, before calling.
+    is a cheap scan, before calling. ``announce`` is told the number of new rows
+    before the first of them is written.
     """
     spark = rows.sparkSession
-    if not path_exists(spark, table_path):
+    first_load = not path_exists(spark, table_path)
+    if first_load and announce is None:
         return _write_counted(with_dt(rows).dropDuplicates(["id"]), table_path)
     staged = with_dt(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dates = [r.dt for r in staged.select("dt").distinct().collect()]
-        if not dates:
+        dates = None if first_load else [r.dt for r in staged.select("dt").distinct().collect()]
+        if dates == []:
             return 0
-        return _write_counted(unstored(staged, table_path, dates), table_path)
+        fresh = unstored(staged, table_path, dates)
+        if announce is not None:
+            announce(fresh.count())
+        return _write_counted(fresh, table_path)
     finally:
         staged.unpersist()
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from chatlake.functions.time import parse_stored_time, to_local_time
@@ -102,3 +103,28 @@ def test_append_and_overwrite_keep_other_dates(spark, scratch_dir):
     assert sorted(r.id for r in read_chat_table(spark, table, partitioned=True).collect()) == [1, 3]
     pruned = read_chat_table(spark, table, start="2026-03-03 00:00:00", partitioned=True)
     assert [r.id for r in pruned.collect()] == [3]
+
+
+@pytest.mark.parametrize("fails", ["before the rows are written", "after the rows are written"])
+def test_replayed_batch_is_logged_with_all_its_rows(spark, scratch_dir, monkeypatch, fails):
+    """A made-up batch whose first run stops on either side of the table write."""
+    from chatlake.sinks import chat_table
+    from chatlake.streaming.ingest import ChatTableBatchWriter, read_batch_log
+
+    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    batch = spark.createDataFrame([(i, "c", t, "채팅", "n", "m") for i in range(7)], CHAT_MESSAGES)
+    table, log = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "log")
+    writer, write = ChatTableBatchWriter(table, log_path=log), chat_table._write_counted
+
+    def stop(rows, path):
+        if fails.startswith("after"):
+            write(rows, path)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(chat_table, "_write_counted", stop)
+    with pytest.raises(RuntimeError):
+        writer(batch, 4)
+    monkeypatch.setattr(chat_table, "_write_counted", write)
+    writer(batch, 4)
+    assert [tuple(r) for r in read_batch_log(spark, log).collect()] == [(4, 7)]
+    assert read_chat_table(spark, table, partitioned=True).count() == 7
