@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +16,20 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 SLICE_BYTES = 1 << 19
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """The first n powers of ``base`` modulo 2**64."""
+def _powers(base: int, n: int) -> np.ndarray:
     steps = np.full(max(n, 1), base, np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
+_usual_powers = lru_cache(maxsize=4)(partial(_powers, n=2 * SLICE_BYTES))
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The first n powers of ``base`` modulo 2**64; those for usual slices are kept."""
+    return _usual_powers(base)[: max(n, 1)] if n <= 2 * SLICE_BYTES else _powers(base, n)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes, so that their order is random."""
     values = values ^ (values >> np.uint64(31))

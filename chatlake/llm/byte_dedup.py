@@ -20,19 +20,24 @@ MINIMISER_BYTES = 32
 class _Suffixes:
     def __init__(self, part: Slice) -> None:
         self.text, self.hashes, self.length = part.bytes, part.hashes, part.windows.length
+        self.whole = self.hashes.grams(self.length)
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Bytes on which suffixes at ``a`` and ``b`` agree, up to a window's length."""
+        common = np.full(len(a), self.length)
+        differ = np.flatnonzero(self.whole[a] != self.whole[b])
+        a, b = a[differ], b[differ]
         agreed = np.zeros(len(a), np.int64)
         step = 1 << (self.length.bit_length() - 1)
-        while step:
+        while step and len(a):
             x, y = a + agreed, b + agreed
-            fits = agreed + step <= self.length
+            fits = agreed + step < self.length
             to = np.where(fits, step, 0)
             same = self.hashes.spans(x, x + to) == self.hashes.spans(y, y + to)
             agreed += np.where(same, to, 0)
             step >>= 1
-        return agreed
+        common[differ] = agreed
+        return common
 
     def before(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
         agreed = self.common(a, b)
@@ -72,52 +77,68 @@ def _sort_groups(at: np.ndarray, first: np.ndarray, size: np.ndarray, text: _Suf
     return at
 
 
+def _equal(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+    """Whether the windows at ``a`` and ``b`` hold the same bytes.
+
+    Pairs that continue each other overlap in all but one byte, so each such run
+    is compared as one long string; only a run that differs is taken apart.
+    """
+    order = np.lexsort((a, b - a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (np.diff(a) != 1) | (np.diff(b) != 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(a)) - 1
+    equal = np.ones(len(a), bool)
+    data = text.tobytes()
+    for i, j in zip(first.tolist(), last.tolist()):
+        if data[a[i] : a[j] + length] != data[b[i] : b[j] + length]:
+            equal[i : j + 1] = [
+                data[x : x + length] == data[y : y + length]
+                for x, y in zip(a[i : j + 1].tolist(), b[i : j + 1].tolist())
+            ]
+    found = np.empty(len(a), bool)
+    found[order] = equal
+    return found
+
+
 def _only_windows(
     part: Slice, buckets: np.ndarray, copies: np.ndarray, doc: np.ndarray, start: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Spare the windows that occur once."""
-    at = np.flatnonzero(part.whole)
-    if not len(at):
-        return at, at
-    # Equal windows hold their minimiser at the same distance.
-    spots = part.minimisers()
-    spot = np.searchsorted(spots, at)
-    wrong = np.flatnonzero(part.grams[spots[spot]] != part.least[at])
-    while len(wrong):
-        spot[wrong] += 1
-        wrong = wrong[part.grams[spots[spot[wrong]]] != part.least[at[wrong]]]
-    distance, bucket = spots[spot] - at, buckets[part.documents(at)]
-    order = np.lexsort((distance, bucket))
-    at, distance, bucket = at[order], distance[order], bucket[order]
-    new = np.ones(len(at), bool)
-    new[1:] = (bucket[1:] != bucket[:-1]) | (distance[1:] != distance[:-1])
-    heads = np.flatnonzero(new)
-    sizes = np.diff(np.append(heads, len(at)))
-    group = np.repeat(np.arange(len(heads)), sizes)
-    shared = np.flatnonzero(sizes[group] > 1)
+    every = np.flatnonzero(part.whole)
+    if not len(every):
+        return every, every
+    text = _Suffixes(part)
+    # Equal windows have equal hashes, so a hash that occurs once needs no sorting.
+    order = np.argsort(text.whole[every])
+    value = text.whole[every[order]]
+    same = value[1:] == value[:-1]
+    shared = np.zeros(len(every), bool)
+    shared[order[1:][same]] = True
+    shared[order[:-1][same]] = True
+    at = every[shared]
     repeated = np.zeros(len(part.whole), bool)
-    if len(shared):
-        text = _Suffixes(part)
-        sizes_of = sizes[group[shared]]
-        kept_heads = np.concatenate(([0], np.cumsum(sizes[sizes > 1])[:-1]))
-        first = np.repeat(kept_heads, sizes[sizes > 1])
-        ordered = _sort_groups(at[shared], first, sizes_of, text)
+    if len(at):
+        # Suffixes are sorted within groups that begin alike.
+        begin = part.hashes.spans(at, at + part.windows.span)
+        order = np.argsort(begin, kind="stable")
+        at, begin = at[order], begin[order]
+        heads = np.flatnonzero(np.concatenate(([True], begin[1:] != begin[:-1])))
+        sizes = np.diff(np.append(heads, len(at)))
+        first = np.repeat(heads, sizes)
+        ordered = _sort_groups(at, first, np.repeat(sizes, sizes), text)
         pair = np.flatnonzero(first[1:] == first[:-1])
         pair = pair[text.common(ordered[pair], ordered[pair + 1]) >= text.length]
-        view = np.lib.stride_tricks.sliding_window_view(part.bytes, text.length)
-        confused = []
-        for i in range(0, len(pair), 10_000):
-            some = pair[i : i + 10_000]
-            equal = (view[ordered[some]] == view[ordered[some + 1]]).all(axis=1)
-            repeated[ordered[some[equal]]] = True
-            repeated[ordered[some[equal] + 1]] = True
-            confused += first[some[~equal]].tolist()
-        for head in set(confused):  # a hash collision: count this group by content
+        equal = _equal(part.bytes, ordered[pair], ordered[pair + 1], text.length)
+        repeated[ordered[pair[equal]]] = True
+        repeated[ordered[pair[equal] + 1]] = True
+        for head in set(first[pair[~equal]].tolist()):  # a hash collision: count by content
             seen: dict[bytes, int] = {}
-            for spot_ in ordered[first == head].tolist():
-                other = seen.setdefault(view[spot_].tobytes(), spot_)
-                if other != spot_:
-                    repeated[[other, spot_]] = True
+            for spot in ordered[first == head].tolist():
+                other = seen.setdefault(part.bytes[spot : spot + text.length].tobytes(), spot)
+                if other != spot:
+                    repeated[[other, spot]] = True
     at = np.flatnonzero(part.whole & ~repeated)
     piece = part.documents(at)
     once = copies[piece] == 1

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +64,16 @@ class Slice:
             self.values = self.bytes
         self.windows = windows
         self.hashes = PrefixHash(self.values)
-        self.grams = mix(self.hashes.grams(windows.span)) | np.uint64(1)
-        self.least = sliding(self.grams, windows.spans, np.minimum)
-        self.whole = self._whole_windows(len(self.least))
+        self.whole = self._whole_windows(max(0, len(self.values) - windows.length + 1))
+
+    @cached_property
+    def grams(self) -> np.ndarray:
+        return mix(self.hashes.grams(self.windows.span)) | np.uint64(1)
+
+    @cached_property
+    def least(self) -> np.ndarray:
+        """Each window's minimiser."""
+        return sliding(self.grams, self.windows.spans, np.minimum)
 
     def _whole_windows(self, n: int) -> np.ndarray:
         """False for windows that run into the next document."""
