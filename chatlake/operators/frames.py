@@ -31,6 +31,9 @@ from chatlake.schemas import ENTRY_JSON, FRAME_JSON
 # Milliseconds of the first and last moment that a timestamp can show.
 EARLIEST_TIME, LATEST_TIME = -62_135_596_800_000, 253_402_300_799_999
 
+# A string right after a bracket or comma that begins with a brace or an escape.
+STRING_ENTRY = r'[\[,]\s*"\s*[{\\]'
+
 MESSAGE_COMMANDS = (CMD_CHAT, CMD_DONATION)
 
 NORMALIZED_COLUMNS = [
@@ -45,9 +48,21 @@ NORMALIZED_COLUMNS = [
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add ``cmd`` and ``bdy``; both are null when the text is not a JSON object."""
+    """Add ``cmd`` and ``bdy``; both are null when the text is not a JSON object.
+
+    An entry that is a string becomes null, so that object text inside a string
+    does not pass for an object.
+    """
     parsed = F.when(is_json_object(F.col("frame")), F.from_json("frame", FRAME_JSON))
-    return frames.withColumn("cmd", parsed["cmd"]).withColumn("bdy", parsed["bdy"])
+    typed = F.from_json("frame", "bdy array<variant>")["bdy"]
+    objects = F.zip_with(
+        parsed["bdy"], typed, lambda e, v: F.when(F.schema_of_variant(v) != "STRING", e)
+    )
+    # Where a string element can't begin with a brace, the second parse is left out.
+    suspect = F.col("frame").rlike(STRING_ENTRY)
+    return frames.withColumn("cmd", parsed["cmd"]).withColumn(
+        "bdy", F.when(suspect & typed.isNotNull(), objects).otherwise(parsed["bdy"])
+    )
 
 
 def chat_type_of(cmd: Column) -> Column:

@@ -16,7 +16,7 @@ from chatlake.operators.quality import delivery_lag
 from chatlake.schemas import CHAT_COLUMNS, PAYLOAD_JSON
 from chatlake.session import new_run_dir
 from chatlake.sinks.chat_table import append_new, overwrite_dates
-from chatlake.sources.tables import read_chat_table, read_stream_table, read_table
+from chatlake.sources.tables import read_chat_table, read_stored_chat, read_stream_table, read_table
 from chatlake.streaming import dedupe, topic
 from chatlake.streaming.ingest import (
     ChatTableBatchWriter,
@@ -68,7 +68,7 @@ def ingest_frames_batch(spark: SparkSession, tables_dir: str, table_path: str |
     table_path = table_path or new_run_dir(spark, "ingest_frames_batch") + "/chat_messages"
     frames = read_table(spark, tables_dir, "chat_frames")
     ingest_frames(spark, frames, _names(spark, tables_dir), table_path)
-    return read_chat_table(spark, table_path, partitioned=True).select(*CHAT_COLUMNS)
+    return read_stored_chat(spark, table_path)
 
 
 def ingest_frames_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def ingest_frames_stream(spark: SparkSession, tables_dir: str, run_dir: str | No
     rows = frames_to_chat_rows(frames, _names(spark, tables_dir, freeze=True))
     query = start_chat_ingest(rows, ChatTableBatchWriter(table_path), f"{run_dir}/checkpoint")
     query.awaitTermination()
-    return read_chat_table(spark, table_path, partitioned=True).select(*CHAT_COLUMNS)
+    return read_stored_chat(spark, table_path)
 
 
 def publish_frames_to_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -128,7 +128,7 @@ def ingest_records_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
         records_to_chat_rows(records), ChatTableBatchWriter(table_path), f"{run_dir}/checkpoint"
     )
     query.awaitTermination()
-    return read_chat_table(spark, table_path, partitioned=True).select(*CHAT_COLUMNS)
+    return read_stored_chat(spark, table_path)
 
 
 def batch_ingest_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -51,9 +51,10 @@ def stream_running_counts(spark: SparkSession, tables_dir: str, run_dir: str | N
     run_dir = run_dir or new_run_dir(spark, "stream_running_counts")
     log = f"{run_dir}/changelog"
     messages = read_stream_table(spark, tables_dir, "chat_messages")
-    query = aggregates.start_changelog(aggregates.running_counts(messages), log, f"{run_dir}/checkpoint")
+    counts = aggregates.running_counts(messages)
+    query = aggregates.start_changelog(counts, log, f"{run_dir}/checkpoint")
     query.awaitTermination()
-    return aggregates.latest_per_key(spark, log, ["channel_key"])
+    return aggregates.latest_per_key(spark, log, ["channel_key"], schema=counts.schema)
 
 
 STREAM_RUNNING_COUNTS_SQL = """
@@ -71,11 +72,10 @@ def stream_hot_channels(spark: SparkSession, tables_dir: str, run_dir: str | Non
     run_dir = run_dir or new_run_dir(spark, "stream_hot_channels")
     log = f"{run_dir}/changelog"
     messages = read_stream_table(spark, tables_dir, "chat_messages")
-    query = aggregates.start_changelog(
-        aggregates.channel_window_counts(messages), log, f"{run_dir}/checkpoint"
-    )
+    counts = aggregates.channel_window_counts(messages)
+    query = aggregates.start_changelog(counts, log, f"{run_dir}/checkpoint")
     query.awaitTermination()
-    current = aggregates.latest_per_key(spark, log, ["window_start", "channel_key"])
+    current = aggregates.latest_per_key(spark, log, ["window_start", "channel_key"], schema=counts.schema)
     return aggregates.top_per_window(current)
 
 

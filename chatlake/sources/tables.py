@@ -50,6 +50,13 @@ def read_chat_table(
     return restrict_time(df, start, end)
 
 
+def read_stored_chat(spark: SparkSession, path: str) -> DataFrame:
+    """The chat table that an ingest wrote; empty if it had nothing to write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], CHAT_MESSAGES)
+    return read_chat_table(spark, path, partitioned=True).select(*CHAT_MESSAGES.names)
+
+
 def restrict_time(df: DataFrame, start=None, end=None, col: str = "ts") -> DataFrame:
     """Keep rows with ``start <= col < end``; prune ``dt`` partitions if present."""
     has_dt = "dt" in df.columns

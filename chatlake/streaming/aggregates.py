@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from chatlake.constants import DONATION
 from chatlake.functions.text import channel_key
 from chatlake.sinks.versions import latest_version, new_version_path
+from chatlake.sources.tables import path_exists
 
 
 def window_counts(messages: DataFrame, minutes: int = 5, lateness: str = "10 minutes") -> DataFrame:
@@ -119,13 +121,20 @@ def _current_rows(
 
 
 def latest_per_key(
-    spark: SparkSession, path: str, keys: list[str], snapshot_root: str | None = None
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    snapshot_root: str | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """The current value per key: its row of the highest batch id.
 
     With ``snapshot_root``, the newest compacted snapshot is read together
-    with only the changelog batches written after it.
+    with only the changelog batches written after it. With ``schema``, a stream
+    that has written no batch yet gives an empty result.
     """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return _current_rows(spark, path, keys, snapshot_root).drop("batch_id")
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from chatlake.functions.text import is_json_object
 from chatlake.operators import frames, payloads, quality, sketches
+from chatlake.plans import ingest, streams
+from chatlake.schemas import TABLE_SCHEMAS
 from chatlake.sources.channel_files import read_channel_list
 from chatlake.streaming.dedupe import distinct_frames
 
@@ -52,6 +54,44 @@ def test_broken_frames_give_no_message(spark):
         assert frames.normalize_frames(df, strict=strict).count() == 1
 
 
+def test_object_text_in_a_string_is_no_entry(spark):
+    entry = json.loads(_frame())["bdy"][0]
+    for text in (json.dumps(entry), " " + json.dumps(entry)):
+        frame = json.dumps({"cmd": 93101, "bdy": [entry, text, entry]})
+        df = spark.createDataFrame(
+            [("c", NOON, frame)], "channel_id string, received_at timestamp, frame string"
+        )
+        assert [r.pos for r in frames.normalize_frames(df).collect()] == [0, 2]
+        assert [r.pos for r in frames.normalize_frames(df, strict=True).collect()] == [0]
+
+
+def test_repeated_payload_keys_are_read(spark):
+    value = b'{"channelName": "a", "channelName": "b", "nickname": 5, "msg": null}'
+    df = spark.createDataFrame(
+        [(value, 0, 1, NOON)], "value binary, partition int, offset long, timestamp timestamp"
+    )
+    row = payloads.decode_records(df).first()
+    assert (row.channel_name, row.chat_type, row.nickname, row.msg) == ("b", None, "5", None)
+    assert payloads.payload_problems(df).first().reason == "bad_type"
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.ingest_frames_batch,
+        ingest.ingest_frames_stream,
+        ingest.ingest_records_stream,
+        ingest.batch_ingest_counts,
+        streams.stream_running_counts,
+        streams.stream_hot_channels,
+    ],
+)
+def test_jobs_on_empty_tables(spark, scratch_dir, job):
+    for name, schema in TABLE_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert job(spark, scratch_dir).count() == 0
+
+
 def test_broken_payloads_give_nulls(spark):
     good = b'{"channelName": "c", "chat_type": "t", "nickname": "n", "msg": "m"}'
     rows = [(good, 0, 1, NOON), (good + b" tail", 0, 2, NOON), (good.replace(b"m\"}", b"\xff\"}"), 0, 3, NOON)]
