@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.llm import mixing, near_dedup, privacy, quality_rules, queries
+from chatlake.llm import bpe, mixing, near_dedup, privacy, quality_rules, queries
 from chatlake.llm.storage import stored
 
 
@@ -35,8 +35,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token counts and digests of every document taken."""
-    return queries.token_digests(docs)
+    """The token ids of every document taken, their number and the decoded text."""
+    return bpe.encode_documents(docs, queries.vocabulary_file())
 
 
 STAGES = [
