@@ -12,6 +12,7 @@ costs time in proportion to its length.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -38,13 +39,9 @@ KINDS = (
 TERM = "term"
 
 # A word discloses a value if it reveals this share of the value's information,
-# seen in at least MIN_CONTEXTS different surroundings of the value.
+# seen in at least MIN_CONTEXTS different texts that hold both.
 DISCLOSURE = 0.8
 MIN_CONTEXTS = 3
-# Words on either side of a value that count as its surroundings, looked for in
-# this many characters.
-CONTEXT_WORDS = 6
-CONTEXT_CHARS = 120
 MIN_TERM_LETTERS = 3
 
 _SPANS = "array<struct<start:int,stop:int>>"
@@ -130,17 +127,45 @@ def with_base_spans(docs: DataFrame) -> DataFrame:
     return rows.withColumn("base", F.array_sort(F.concat(*found)))
 
 
-def _near_words(text: Column, before: bool) -> Column:
-    """The closest whole words on one side of a value, lower-cased."""
-    words = F.split(F.lower(text), r"[^\p{L}]+")
-    # The outermost piece may be part of a word.
-    inner = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))) if before else F.slice(
-        words, 1, F.greatest(F.size(words) - 1, F.lit(0))
+def _replaced(text: Column, spans: Column, name: Callable[[Column], Column]) -> Column:
+    """``text`` with ``name`` of the span for every span; overlapping spans count as the first."""
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        return F.struct(
+            F.greatest(done["at"], span["stop"]).alias("at"),
+            F.when(span["start"] >= done["at"], F.concat(done["text"], gap, name(span)))
+            .otherwise(done["text"])
+            .alias("text"),
+        )
+
+    return F.aggregate(
+        spans,
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
+        step,
+        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
+    )
+
+
+def _values_and_words(docs: DataFrame) -> DataFrame:
+    """Per row, its protected values (hashed) and the distinct words outside them."""
+    text = F.coalesce(F.col("document.text"), F.lit(""))
+    found = F.size("base") > 0
+    value = F.transform(
+        "base", lambda s: F.xxhash64(F.lower(F.substring(text, s["start"] + 1, s["stop"] - s["start"])))
+    )
+    rest = F.when(found, _replaced(text, F.col("base"), lambda _: F.lit(" "))).otherwise(text)
+    rows = with_base_spans(docs.select("doc_id", "text")).select(
+        F.col("document.doc_id").alias("doc_id"),
+        F.array_distinct(value).alias("values"),
+        F.split(F.lower(rest), r"[^\p{L}]+").alias("words"),
+    )
+    return rows.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        "values",
+        F.array_distinct(F.filter("words", lambda word: F.length(word) >= MIN_TERM_LETTERS)).alias("words"),
     )
-    inner = F.filter(inner, lambda word: F.length(word) >= MIN_TERM_LETTERS)
-    if before:
-        return F.reverse(F.slice(F.reverse(inner), 1, CONTEXT_WORDS))
-    return F.slice(inner, 1, CONTEXT_WORDS)
 
 
 def disclosing_terms(
@@ -148,58 +173,41 @@ def disclosing_terms(
 ) -> DataFrame:
     """For each document, the words that disclose a protected value in it.
 
-    Returns doc_id and terms. A value and a word must meet in ``min_contexts``
-    different surroundings, so copies of one passage are one piece of evidence.
+    Returns doc_id and terms. All words of a document are candidates, wherever
+    they stand.
     """
-    text = F.coalesce(F.col("document.text"), F.lit(""))
-    values = (
-        with_base_spans(docs.select("doc_id", "text"))
-        .where(F.size("base") > 0)
-        .select("document", F.explode("base").alias("span"))
-    )
-    start, stop = F.col("span.start"), F.col("span.stop")
-    reach = F.least(start, F.lit(CONTEXT_CHARS))
-    around = F.concat(
-        _near_words(F.substring(text, start - reach + 1, reach), before=True),
-        _near_words(F.substring(text, stop + 1, F.lit(CONTEXT_CHARS)), before=False),
-    )
-    value = F.xxhash64(F.lower(F.substring(text, start + 1, stop - start)))
-    met = stored(
-        values.select(F.col("document.doc_id").alias("doc_id"), value.alias("value"), around.alias("around")),
-        "protected-values",
-    )
-    contexts = met.select("value", "around").distinct()
-    often = contexts.groupBy("value").agg(F.count("*").alias("n_value")).where(
-        F.col("n_value") >= min_contexts
+    rows = stored(_values_and_words(docs), "values-and-words")
+    texts = rows
+    held = texts.select("row", F.explode("values").alias("value"))
+    often = stored(
+        held.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= min_contexts),
+        "recurring-values",
     )
-    joint = stored(
-        contexts.join(often, "value")
-        .select("value", "n_value", F.explode(F.array_distinct("around")).alias("term"))
-        .groupBy("value", "n_value", "term")
+    recurring = held.join(often, "value").groupBy("row").agg(F.collect_list("value").alias("recurring"))
+    joint = (
+        rows.join(stored(recurring, "texts-with-values"), "row")
+        .select("recurring", F.explode("words").alias("term"))
+        .select("term", F.explode("recurring").alias("value"))
+        .groupBy("value", "term")
         .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= min_contexts),
-        "disclosure-candidates",
+        .where(F.col("n_both") >= min_contexts)
     )
-    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
-    candidates = joint.select("term").distinct()
-    spread = (
-        docs.select(F.explode(words).alias("term"))
-        .join(candidates, "term")
-        .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
-    )
-    n_docs = docs.count()
-    information = F.log(F.lit(float(n_docs)) / F.col("n_value"))
-    mutual = F.log(F.lit(float(n_docs)) * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    revealing = (
-        joint.join(spread, "term")
+    spread = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    n_texts = F.lit(float(texts.count()))
+    information = F.log(n_texts / F.col("n_value"))
+    mutual = F.log(n_texts * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
+    revealing = stored(
+        joint.join(often, "value")
+        .join(spread, "term")
         .where((information > 0) & (mutual >= information * threshold))
-        .select("value", "term")
+        .groupBy("value")
+        .agg(F.collect_list("term").alias("revealing")),
+        "disclosing-words",
     )
     return stored(
-        met.select("doc_id", "value")
-        .distinct()
+        rows.select("doc_id", "words", F.explode("values").alias("value"))
         .join(revealing, "value")
+        .select("doc_id", F.explode(F.array_intersect("words", "revealing")).alias("term"))
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("term")).alias("terms")),
         "disclosing-terms",
@@ -253,22 +261,8 @@ def redact(docs: DataFrame, **settings: float) -> DataFrame:
     if there is such a column, is brought up to date.
     """
     text = F.coalesce(F.col("document.text"), F.lit(""))
-
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        name = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(
-            F.greatest(done["at"], span["stop"]).alias("at"),
-            F.when(span["start"] >= done["at"], F.concat(done["text"], gap, name))
-            .otherwise(done["text"])
-            .alias("text"),
-        )
-
-    clean = F.aggregate(
-        "spans",
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        step,
-        lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))),
+    clean = _replaced(
+        text, F.col("spans"), lambda span: F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
     )
     rows = find_private(docs, **settings).withColumn(
         "clean", F.when(F.size("spans") > 0, clean).otherwise(F.col("document.text"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import pytest
@@ -68,6 +69,22 @@ def test_disclosing_words_are_redacted(spark):
     assert clean[1].n_chars == len(clean[1].text)
 
 
+def _letters(n, letter):
+    """Invented letters: ``letter(i, prose)`` for the first ``n``, then plain prose."""
+    rng = random.Random(5)
+    stock = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(40)]
+    prose = [" ".join(rng.choices(stock, k=60)) for _ in range(200)]
+    return [(i, letter(i, text) if i < n else text, *[None] * 5) for i, text in enumerate(prose)]
+
+
+def test_a_name_far_from_the_address_is_redacted(spark):
+    # An invented person, named in the heading; the address closes the letter.
+    rows = _letters(5, lambda i, prose: f"Zebulon {prose} z@mail.example.com")
+    clean = {r.doc_id: r.text for r in privacy.redact(spark.createDataFrame(rows, SCHEMA)).collect()}
+    for doc_id, text, *_ in rows:
+        assert clean[doc_id] == text.replace("Zebulon", "[TERM]").replace("z@mail.example.com", "[EMAIL]")
+
+
 def test_mix_meets_its_targets(spark):
     texts = [(i, "w " * (1 + i * 7 % 40), "en", [None, "a", "b", "c", "d"][min(i % 9, 4)], None, "x", "y") for i in range(4000)]
     texts += [(5000, None, None, "a", None, "", ""), (5001, "", None, "empty", None, "", "")]
