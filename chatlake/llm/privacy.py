@@ -147,24 +147,18 @@ def _replaced(text: Column, spans: Column, name: Callable[[Column], Column]) ->
     )
 
 
-def _values_and_words(docs: DataFrame) -> DataFrame:
-    """Per row, its protected values (hashed) and the distinct words outside them."""
-    text = F.coalesce(F.col("document.text"), F.lit(""))
-    found = F.size("base") > 0
+def _values_and_words(texts: DataFrame) -> DataFrame:
+    """Per text, its hash, protected values (hashed) and the distinct words outside them."""
+    text = F.col("document.text")
     value = F.transform(
         "base", lambda s: F.xxhash64(F.lower(F.substring(text, s["start"] + 1, s["stop"] - s["start"])))
     )
-    rest = F.when(found, _replaced(text, F.col("base"), lambda _: F.lit(" "))).otherwise(text)
-    rows = with_base_spans(docs.select("doc_id", "text")).select(
-        F.col("document.doc_id").alias("doc_id"),
+    rest = F.when(F.size("base") > 0, _replaced(text, F.col("base"), lambda _: F.lit(" "))).otherwise(text)
+    words = F.filter(F.split(F.lower(rest), r"[^\p{L}]+"), lambda word: F.length(word) >= MIN_TERM_LETTERS)
+    return with_base_spans(texts).select(
+        F.xxhash64(text).alias("text_hash"),
         F.array_distinct(value).alias("values"),
-        F.split(F.lower(rest), r"[^\p{L}]+").alias("words"),
-    )
-    return rows.select(
-        F.monotonically_increasing_id().alias("row"),
-        "doc_id",
-        "values",
-        F.array_distinct(F.filter("words", lambda word: F.length(word) >= MIN_TERM_LETTERS)).alias("words"),
+        F.array_distinct(words).alias("words"),
     )
 
 
@@ -174,26 +168,32 @@ def disclosing_terms(
     """For each document, the words that disclose a protected value in it.
 
     Returns doc_id and terms. All words of a document are candidates, wherever
-    they stand.
+    they stand. Texts, values, words and pairs are all counted in distinct texts,
+    so exact copies change no score. Edited copies count as texts of their own;
+    remove near-duplicates first where they are many.
     """
-    rows = stored(_values_and_words(docs), "values-and-words")
-    texts = rows
-    held = texts.select("row", F.explode("values").alias("value"))
+    text = F.coalesce("text", F.lit(""))
+    texts = _values_and_words(docs.select(text.alias("text")).distinct())
+    # Only texts with values are stored; the words of all others are just counted.
+    held = stored(texts.where(F.size("values") > 0), "protected-values")
+    values = held.select("text_hash", F.explode("values").alias("value"))
     often = stored(
-        held.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= min_contexts),
+        values.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= min_contexts),
         "recurring-values",
     )
-    recurring = held.join(often, "value").groupBy("row").agg(F.collect_list("value").alias("recurring"))
+    recurring = values.join(often, "value").groupBy("text_hash").agg(F.collect_list("value").alias("values"))
     joint = (
-        rows.join(stored(recurring, "texts-with-values"), "row")
-        .select("recurring", F.explode("words").alias("term"))
-        .select("term", F.explode("recurring").alias("value"))
+        held.select("text_hash", "words")
+        .join(recurring, "text_hash")
+        .select("values", F.explode("words").alias("term"))
+        .select("term", F.explode("values").alias("value"))
         .groupBy("value", "term")
         .agg(F.count("*").alias("n_both"))
         .where(F.col("n_both") >= min_contexts)
     )
     spread = texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    n_texts = F.lit(float(texts.count()))
+    hashes = docs.select("doc_id", F.xxhash64(text).alias("text_hash"))
+    n_texts = F.lit(float(hashes.select("text_hash").distinct().count()))
     information = F.log(n_texts / F.col("n_value"))
     mutual = F.log(n_texts * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
     revealing = stored(
@@ -204,10 +204,16 @@ def disclosing_terms(
         .agg(F.collect_list("term").alias("revealing")),
         "disclosing-words",
     )
-    return stored(
-        rows.select("doc_id", "words", F.explode("values").alias("value"))
+    found = stored(
+        held.select("text_hash", "words", F.explode("values").alias("value"))
         .join(revealing, "value")
-        .select("doc_id", F.explode(F.array_intersect("words", "revealing")).alias("term"))
+        .select("text_hash", F.explode(F.array_intersect("words", "revealing")).alias("term"))
+        .distinct(),
+        "disclosed-texts",
+    )
+    return stored(
+        hashes.where("doc_id IS NOT NULL")
+        .join(found, "text_hash")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("term")).alias("terms")),
         "disclosing-terms",

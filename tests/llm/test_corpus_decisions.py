@@ -85,6 +85,15 @@ def test_a_name_far_from_the_address_is_redacted(spark):
         assert clean[doc_id] == text.replace("Zebulon", "[TERM]").replace("z@mail.example.com", "[EMAIL]")
 
 
+def test_copies_do_not_hide_a_name(spark):
+    # An invented person in five letters, one of which has twenty copies.
+    rows = _letters(5, lambda i, prose: f"{prose} so Zebulon at z@mail.example.com wrote {prose}")
+    rows += [(1000 + i, *rows[0][1:]) for i in range(20)]
+    clean = {r.doc_id: r.text for r in privacy.redact(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not [doc_id for doc_id, text in clean.items() if "Zebulon" in text]
+    assert sum("[TERM] at [EMAIL]" in text for text in clean.values()) == 25
+
+
 def test_mix_meets_its_targets(spark):
     texts = [(i, "w " * (1 + i * 7 % 40), "en", [None, "a", "b", "c", "d"][min(i % 9, 4)], None, "x", "y") for i in range(4000)]
     texts += [(5000, None, None, "a", None, "", ""), (5001, "", None, "empty", None, "", "")]
