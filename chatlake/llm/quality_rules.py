@@ -26,8 +26,8 @@ SYMBOLS = "#*$%&|<>"
 # Share of the documents that the estimate rests on, and concentration steps.
 CORE_SHARE = 0.75
 STEPS = 3
-# Strata with fewer judged documents use their language's estimate; languages
-# with fewer give no verdict.
+# Strata with fewer judged documents use their language's estimate, and languages
+# with fewer that of all documents. Only a corpus with fewer gives no verdict.
 MIN_STRATUM = 100
 # The smallest spread a feature is credited with, so that a feature which is
 # nearly constant in a stratum doesn't make tiny deviations count. In feature
@@ -127,11 +127,15 @@ def _features() -> Column:
     )
 
 
-def _stratum(by_source: bool) -> Column:
-    """One text per language and source, or per language; nulls are groups too."""
-    keys = [F.coalesce(F.col("document.lang"), F.lit("\0"))]
-    keys += [F.coalesce(F.col("document.source"), F.lit("\0"))] if by_source else []
-    return F.concat_ws("\1", F.lit(str(int(by_source))), *keys)
+def _stratum(*columns: str) -> Column:
+    """One text per combination of ``columns``; nulls are groups too."""
+    keys = [F.coalesce(F.col(f"document.{c}"), F.lit("\0")) for c in columns]
+    return F.concat_ws("\1", F.lit(str(len(columns))), *keys)
+
+
+def _strata() -> list[Column]:
+    """A document's strata, the narrowest first."""
+    return [_stratum("lang", "source"), _stratum("lang"), _stratum()]
 
 
 def _distance() -> Column:
@@ -181,7 +185,7 @@ def fit(rows: DataFrame) -> DataFrame:
     """
     points = stored(
         rows.where(~base_failed())
-        .select("features", F.array(_stratum(True), _stratum(False)).alias("strata"))
+        .select("features", F.array(*_strata()).alias("strata"))
         .select("features", F.explode("strata").alias("stratum")),
         "quality-points",
     )
@@ -218,8 +222,11 @@ def fit(rows: DataFrame) -> DataFrame:
         placed = points.join(estimates, "stratum").select(
             "stratum", "start", "features", _distance().alias("distance")
         )
-        reach = placed.groupBy("stratum", "start").agg(
-            F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach")
+        reach = stored(
+            placed.groupBy("stratum", "start").agg(
+                F.percentile_approx("distance", CORE_SHARE, 1000).alias("reach")
+            ),
+            "quality-reach",
         )
         core = placed.join(reach, ["stratum", "start"]).where(F.col("distance") <= F.col("reach"))
         estimates = stored(_moments(core, ["stratum", "start"]), "quality-step")
@@ -232,20 +239,14 @@ def fit(rows: DataFrame) -> DataFrame:
 
 def judge(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``distance`` (null without an estimate) and ``kept``."""
-    own, pooled = (
-        estimates.select(
-            F.col("stratum").alias(f"{name}_stratum"),
-            F.col("mean").alias(f"{name}_mean"),
-            F.col("scaling").alias(f"{name}_scaling"),
+    placed = rows
+    for i, stratum in enumerate(_strata()):
+        own = estimates.select(
+            F.col("stratum").alias(f"stratum_{i}"), F.struct("mean", "scaling").alias(f"estimate_{i}")
         )
-        for name in ("own", "pooled")
-    )
-    placed = (
-        rows.join(own, _stratum(True) == F.col("own_stratum"), "left")
-        .join(pooled, _stratum(False) == F.col("pooled_stratum"), "left")
-        .withColumn("mean", F.coalesce("own_mean", "pooled_mean"))
-        .withColumn("scaling", F.coalesce("own_scaling", "pooled_scaling"))
-    )
+        placed = placed.join(own, stratum == F.col(f"stratum_{i}"), "left")
+    best = F.coalesce(*[F.col(f"estimate_{i}") for i in range(len(_strata()))])
+    placed = placed.withColumn("best", best).select(*rows.columns, "best.*")
     far = F.coalesce(F.col("distance") > MAX_DISTANCE, F.lit(False))
     return (
         placed.withColumn("distance", _distance())

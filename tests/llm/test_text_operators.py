@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -20,6 +21,17 @@ def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def test_rare_languages_are_judged(spark):
+    # Invented prose; one of three German texts is full of symbols.
+    rng = random.Random(3)
+    prose = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(203)]
+    rows = [(i, text, "de" if i < 3 else "en", "web", *[None] * 3) for i, text in enumerate(prose)]
+    rows[0] = (0, prose[0].replace(" ", " #$%&*<>| "), *rows[0][2:])
+    report = quality_rules.quality_report(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r.doc_id for r in report if not r.kept] == [0]
+    assert all(r.distance is not None for r in report)
+
+
 def test_quality_statistics(spark):
     rows = documents() + [(9000, "a b c a b c # $\na b\na b\n \n", *[None] * 5)]
     found = {r.doc_id: r for r in quality_rules.quality_report(spark.createDataFrame(rows, SCHEMA)).collect()}
