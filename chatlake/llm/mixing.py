@@ -111,18 +111,35 @@ def mix(
     time of the last copy taken (null if none). Documents are taken whole. A
     null text has size 0 and is never taken; null sources form one source;
     columns other than doc_id, text and source are ignored. The order depends
-    only on ``seed``, ids and sizes, so reruns agree, also for repeated rows.
+    only on ``seed``, ids (texts where there is none) and sizes, so reruns agree,
+    also for repeated rows.
     """
+    return _plan(docs, seed, weights, budget_share, max_repeats).drop("source", "text_hash")
+
+
+def _plan(
+    docs: DataFrame,
+    seed: int = 42,
+    weights: tuple[int, ...] = WEIGHTS,
+    budget_share: float = BUDGET_SHARE,
+    max_repeats: int = MAX_REPEATS,
+) -> DataFrame:
+    """The rows of ``mix`` with source and text_hash, which tell rows without an id apart."""
     sizes = stored(
-        docs.select("doc_id", "source", F.size(split_words(F.col("text"))).cast("long").alias("size")),
+        docs.select(
+            "doc_id",
+            "source",
+            F.xxhash64("text").alias("text_hash"),
+            F.size(split_words(F.col("text"))).cast("long").alias("size"),
+        ),
         "mix-sizes",
     )
     targets = stored(source_targets(sizes, weights, budget_share, max_repeats), "mix-targets")
-    key = F.xxhash64(F.lit(seed), "doc_id")
+    key = F.xxhash64(F.lit(seed), F.coalesce("doc_id", "text_hash"))
     shuffled = sizes.withColumn("key", key).withColumn(
         "block", F.shiftrightunsigned("key", 64 - (BLOCKS - 1).bit_length())
     )
-    queued = _running_total(shuffled, ["source"], "block", ["key", "doc_id", "size"], "size")
+    queued = _running_total(shuffled, ["source"], "block", ["key", "doc_id", "size", "text_hash"], "size")
     joined = (
         queued.withColumnRenamed("source", "own_source")
         .join(targets, F.col("own_source").eqNullSafe(F.col("source")))
@@ -175,6 +192,8 @@ def mix(
     ).otherwise(F.lit(0))
     return joined.withColumn("copies", served.cast("int")).select(
         "doc_id",
+        "source",
+        "text_hash",
         "size",
         "source_size",
         "target",
@@ -187,16 +206,24 @@ def mix(
 def take_mix(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: each document as often as ``mix`` takes it, in mix order.
 
-    Keeps the columns of ``docs``. Rows that share a doc_id are taken equally
-    often; rows without an id are left out.
+    Keeps the columns of ``docs``. Rows that agree in doc_id, source and text are
+    taken equally often; a missing id or source is a value like any other.
     """
-    plan = mix(docs, **settings).where("copies > 0")
-    chosen = plan.groupBy(F.col("doc_id").alias("mix_id")).agg(
-        F.max("copies").alias("mix_copies"), F.max("finish_time").alias("mix_time")
+    keys = ["doc_id", "source", "text_hash"]
+    chosen = (
+        _plan(docs, **settings)
+        .where("copies > 0")
+        .groupBy(*[F.col(key).alias(f"mix_{key}") for key in keys])
+        .agg(F.max("copies").alias("mix_copies"), F.max("finish_time").alias("mix_time"))
     )
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
+    same = (
+        F.col("document.doc_id").eqNullSafe(F.col("mix_doc_id"))
+        & F.col("document.source").eqNullSafe(F.col("mix_source"))
+        & (F.xxhash64("document.text") == F.col("mix_text_hash"))
+    )
     return (
-        whole.join(chosen, F.col("document.doc_id") == F.col("mix_id"))
+        whole.join(chosen, same)
         .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
         .repartitionByRange("mix_time")
         .sortWithinPartitions("mix_time")

@@ -126,6 +126,18 @@ def test_mix_meets_its_targets(spark):
     assert mixed.count() == sum(row.copies for row in plan)
 
 
+def test_mix_takes_rows_without_an_id(spark):
+    rows = [(None if i % 2 else i, f"n{i} " * (1 + i % 9), "en", "ab"[i % 3 == 0], *[None] * 3) for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    planned, words = {}, {}
+    for row in mixing.mix(docs).collect():
+        planned[row.doc_id is None] = planned.get(row.doc_id is None, 0) + row.taken
+    for row in mixing.take_mix(docs).collect():
+        words[row.doc_id is None] = words.get(row.doc_id is None, 0) + len(row.text.split())
+    assert words == planned
+    assert words[True] > 0
+
+
 def test_score_on_held_out_labels(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
