@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from chatlake.llm.repeats import CROWDED, Slice, Windows, remove_repeats
+from chatlake.llm.repeats import CROWDED, LARGE_BUCKET, Slice, Windows, remove_repeats
 
 BYTES = 400
 MINIMISER_BYTES = 32
@@ -146,7 +146,11 @@ def _only_windows(
 
 
 def drop_repeated_bytes(
-    docs: DataFrame, length: int = BYTES, span: int = MINIMISER_BYTES, crowded: int = CROWDED
+    docs: DataFrame,
+    length: int = BYTES,
+    span: int = MINIMISER_BYTES,
+    crowded: int = CROWDED,
+    large: int = LARGE_BUCKET,
 ) -> DataFrame:
     """Remove each byte inside a string of ``length`` bytes that occurs elsewhere too.
 
@@ -154,4 +158,5 @@ def drop_repeated_bytes(
     ``repeats.remove_repeats`` for the columns and the odd cases; ``kept`` may
     end or begin inside a character, since texts are cut between bytes.
     """
-    return remove_repeats(docs, Windows(length, span, words=False), _only_windows, crowded)
+    windows = Windows(length, span, words=False)
+    return remove_repeats(docs, windows, _only_windows, False, crowded, large)

@@ -5,12 +5,10 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from chatlake.llm.arrays import PrefixHash
-from chatlake.llm.repeats import CROWDED, Slice, Windows, remove_repeats
+from chatlake.llm.repeats import CROWDED, LARGE_BUCKET, Slice, Windows, remove_repeats
 
 WORDS = 20
 MINIMISER_WORDS = 5
-_OTHER_BASE = 0xC2B2AE3D27D4EB4F
 
 
 def _first_windows(
@@ -20,9 +18,7 @@ def _first_windows(
     at = np.flatnonzero(part.whole)
     piece = part.documents(at)
     offset = at - part.bounds[piece]
-    length = part.windows.length
-    one = part.hashes.spans(at, at + length)
-    two = PrefixHash(part.values, _OTHER_BASE).spans(at, at + length)
+    one, two = part.contents(at)
     order = np.lexsort((start[piece] + offset, doc[piece], two, one))
     first = np.ones(len(order), bool)
     first[1:] = (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]])
@@ -31,7 +27,11 @@ def _first_windows(
 
 
 def drop_repeated_passages(
-    docs: DataFrame, length: int = WORDS, span: int = MINIMISER_WORDS, crowded: int = CROWDED
+    docs: DataFrame,
+    length: int = WORDS,
+    span: int = MINIMISER_WORDS,
+    crowded: int = CROWDED,
+    large: int = LARGE_BUCKET,
 ) -> DataFrame:
     """Remove each word inside a window of ``length`` words that starts earlier too.
 
@@ -39,4 +39,5 @@ def drop_repeated_passages(
     See ``repeats.remove_repeats`` for the columns and the odd cases; ``kept``
     holds the remaining words joined by one space.
     """
-    return remove_repeats(docs, Windows(length, span, words=True), _first_windows, crowded)
+    windows = Windows(length, span, words=True)
+    return remove_repeats(docs, windows, _first_windows, True, crowded, large)

@@ -12,7 +12,10 @@ equal minimisers, and neighbouring windows mostly share one.
 3. Each bucket sorts its windows and returns those to be spared (the first, or
    the only one of its kind). What is suspect and not spared is removed.
 
-A minimiser with more than ``CROWDED`` occurrences is split by a second one.
+A minimiser with more than ``CROWDED`` occurrences is split by a second one. A
+short string in very many documents can supply both, so a bucket may still hold
+more than ``LARGE_BUCKET`` bytes of different text. No task takes such a bucket:
+its windows are counted by their hashes in an ordinary aggregation.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from chatlake.llm.arrays import PrefixHash, mix, slices, sliding, whole_groups,
 from chatlake.llm.storage import stored
 
 CROWDED = 20_000
+LARGE_BUCKET = 4 << 20
+_OTHER_BASE = 0xC2B2AE3D27D4EB4F
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 # Takes pieces, their numbers of occurrences, buckets, and first occurrences
@@ -85,6 +90,11 @@ class Slice:
     def documents(self, units: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, units, side="right") - 1
 
+    def contents(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent 64-bit hashes of the windows ``at``."""
+        to = at + self.windows.length
+        return self.hashes.spans(at, to), PrefixHash(self.values, _OTHER_BASE).spans(at, to)
+
     def minimisers(self) -> np.ndarray:
         """Positions of spans that are the smallest of some whole window."""
         if not len(self.least):
@@ -213,6 +223,38 @@ def _spared(spare: Spare, windows: Windows) -> Callable:
     return settle
 
 
+def _hashed_windows(windows: Windows) -> Callable:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, pieces in slices(batches, "piece"):
+            part = Slice(pieces, windows)
+            at = np.flatnonzero(part.whole)
+            piece = part.documents(at)
+            one, two = part.contents(at)
+            start = batch.column("start").to_numpy()[piece] + at - part.bounds[piece]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(_signed(one)),
+                    pa.array(_signed(two)),
+                    batch.column("copies").take(pa.array(piece)),
+                    batch.column("doc_id").take(pa.array(piece)),
+                    pa.array(start),
+                ],
+                ["one", "two", "copies", "doc_id", "start"],
+            )
+
+    return measure
+
+
+def _large_buckets(pieces: DataFrame, large: int) -> DataFrame:
+    """Buckets with more than ``large`` bytes of different pieces."""
+    sizes = pieces.select("bucket", F.xxhash64("piece").alias("content"), F.length("piece").alias("size"))
+    return stored(
+        sizes.distinct().groupBy("bucket").agg(F.sum("size").alias("size")).where(F.col("size") > large)
+        .select("bucket"),
+        "large-buckets",
+    )
+
+
 def _removal(windows: Windows) -> Callable:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
@@ -267,10 +309,18 @@ def _removal(windows: Windows) -> Callable:
 
 
 def remove_repeats(
-    docs: DataFrame, windows: Windows, spare: Spare, crowded: int = CROWDED
+    docs: DataFrame,
+    windows: Windows,
+    spare: Spare,
+    spare_first: bool,
+    crowded: int = CROWDED,
+    large: int = LARGE_BUCKET,
 ) -> DataFrame:
     """Remove every unit covered by a suspect window that ``spare`` doesn't spare.
 
+    ``spare_first`` states the same choice for windows counted by hash: the first
+    of equal windows is spared, or else only one that has no equal.
+
     Returns one row per document: doc_id, n_units, n_removed, kept (bytes) and
     removed (spans in units). Null texts are empty. Rows with a null doc_id are
     returned whole and don't count as occurrences; rows that repeat a doc_id
@@ -291,20 +341,43 @@ def remove_repeats(
         ),
         "suspects",
     )
-    pieces = named.join(suspects, "doc_id").mapInArrow(
-        _pieces(windows), "bucket long, piece binary, doc_id long, start long"
-    )
-    merged = pieces.groupBy("bucket", "piece").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")
-    )
+    def cut(marked: DataFrame) -> DataFrame:
+        return named.join(marked, "doc_id").mapInArrow(
+            _pieces(windows), "bucket long, piece binary, doc_id long, start long"
+        )
+
+    def merged(marked: DataFrame) -> DataFrame:
+        return (
+            cut(marked)
+            .groupBy("bucket", "piece")
+            .agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
+            .select("bucket", "piece", "copies", "first.*")
+        )
+
+    split = suspects.where(F.size("crowded") > 0)
+    too_large = _large_buckets(cut(split), large)
+    any_large = not too_large.isEmpty()
+    grouped = merged(suspects)
+    if any_large:
+        grouped = grouped.join(too_large, "bucket", "left_anti")
     spared = (
-        merged.select("bucket", "piece", "copies", "first.*")
-        .repartition("bucket")
+        grouped.repartition("bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(_spared(spare, windows), "doc_id long, start long, n long")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "n")).alias("spared"))
     )
+    if any_large:
+        counted = (
+            merged(split)
+            .join(too_large, "bucket", "left_semi")
+            .mapInArrow(
+                _hashed_windows(windows), "one long, two long, copies long, doc_id long, start long"
+            )
+            .groupBy("one", "two")
+            .agg(F.sum("copies").alias("total"), F.min(F.struct("doc_id", "start")).alias("first"))
+        )
+        chosen = counted if spare_first else counted.where("total = 1")
+        spared = spared.unionByName(chosen.select("first.*", F.lit(1).cast("long").alias("n")))
+    spared = spared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("spared"))
     marks = suspects.join(stored(spared, "spared"), "doc_id", "left")
     return texts.join(marks, "doc_id", "left").mapInArrow(
         _removal(windows),

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from chatlake.llm import repeats
 from chatlake.llm.byte_dedup import drop_repeated_bytes
 from chatlake.llm.passage_dedup import drop_repeated_passages
 from tests.llm.rows import SCHEMA, documents
@@ -63,3 +64,25 @@ def test_odd_tables(spark):
     rows = [(None, long, *[None] * 5), (1, long, *[None] * 5)]
     found = drop_repeated_bytes(spark.createDataFrame(rows, SCHEMA), 400).collect()
     assert [r.n_removed for r in found] == [0, 0]
+
+
+@pytest.mark.parametrize("remove", [drop_repeated_passages, drop_repeated_bytes])
+def test_no_task_holds_a_large_bucket(spark, remove, monkeypatch):
+    docs = spark.createDataFrame(documents(), SCHEMA).repartition(5)
+    sizes = {"length": 20, "span": 5} if remove is drop_repeated_passages else {"length": 60, "span": 15}
+    expected = _found(remove(docs, **sizes))
+    held = spark.sparkContext.accumulator(0)
+
+    def counted(spare):
+        def count(part, buckets, *rest):
+            held.add(len(part.bytes))
+            return spare(part, buckets, *rest)
+
+        return count
+
+    settle = repeats._spared
+    monkeypatch.setattr(repeats, "_spared", lambda spare, windows: settle(counted(spare), windows))
+    assert _found(remove(docs, **sizes, crowded=1)) == expected
+    usual = held.value
+    assert _found(remove(docs, **sizes, crowded=1, large=0)) == expected
+    assert held.value == usual > 0
