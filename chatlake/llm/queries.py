@@ -14,11 +14,13 @@ from chatlake.llm import (
     bpe,
     byte_dedup,
     classifier,
+    line_dedup,
     mixing,
     near_dedup,
     passage_dedup,
     privacy,
     quality_rules,
+    ranked_search,
     simhash,
     url_filter,
 )
@@ -154,3 +156,15 @@ def score_quality(spark: SparkSession, tables: str) -> DataFrame:
 def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
     """Per document, how many of its words the mix of sources takes."""
     return mixing.mix(_table(spark, tables, "documents"))
+
+
+def drop_shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document, the text left after dropping lines that many documents share."""
+    found = line_dedup.drop_common_lines(_table(spark, tables, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rank_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per benchmark item, the twenty documents whose words match it best."""
+    index = ranked_search.build_index(_table(spark, tables, "documents"))
+    return ranked_search.search(index, _table(spark, tables, "benchmark"))
