@@ -73,7 +73,8 @@ class LineRuns:
 
     def _merged(self, names: list[str]) -> DataFrame:
         # As plain files: Spark 4.1 doesn't regroup a union of bucketed tables by their buckets.
-        files = [self.spark.read.parquet(f"{self.folder}/{name}") for name in names]
+        schema = self.spark.table(names[0]).schema
+        files = [self.spark.read.schema(schema).parquet(f"{self.folder}/{name}") for name in names]
         runs = reduce(DataFrame.unionByName, files)
         return runs.groupBy(*LINE).agg(
             F.sum("n_docs").alias("n_docs"), F.max("newest").alias("newest")
