@@ -14,7 +14,7 @@ MINIMISER_WORDS = 5
 def _first_windows(
     part: Slice, buckets: np.ndarray, copies: np.ndarray, doc: np.ndarray, start: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Sort windows by content (two 64-bit hashes), then by place; spare the first."""
+    """Sort windows by two 64-bit hashes, then by place; spare the first of equal words."""
     at = np.flatnonzero(part.whole)
     piece = part.documents(at)
     offset = at - part.bounds[piece]
@@ -22,6 +22,17 @@ def _first_windows(
     order = np.lexsort((start[piece] + offset, doc[piece], two, one))
     first = np.ones(len(order), bool)
     first[1:] = (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]])
+    heads = np.flatnonzero(first)
+    later = np.flatnonzero(~first)
+    head = heads[np.searchsorted(heads, later) - 1]
+    # Equal hashes are not proof: other words under the same hash are a first of their own.
+    seen: set[tuple[int, bytes]] = set()
+    for i, own, group, text in zip(
+        later.tolist(), part.texts(at[order[later]]), head.tolist(), part.texts(at[order[head]])
+    ):
+        if own != text and (group, own) not in seen:
+            seen.add((group, own))
+            first[i] = True
     chosen = order[first]
     return piece[chosen], offset[chosen]
 

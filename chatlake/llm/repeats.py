@@ -15,11 +15,13 @@ equal minimisers, and neighbouring windows mostly share one.
 A minimiser with more than ``CROWDED`` occurrences is split by a second one. A
 short string in very many documents can supply both, so a bucket may still hold
 more than ``LARGE_BUCKET`` bytes of different text. No task takes such a bucket:
-its windows are counted by their hashes in an ordinary aggregation.
+its windows are counted by a cryptographic digest of their text in an ordinary
+aggregation.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -95,6 +97,13 @@ class Slice:
         to = at + self.windows.length
         return self.hashes.spans(at, to), PrefixHash(self.values, _OTHER_BASE).spans(at, to)
 
+    def texts(self, at: np.ndarray) -> Iterator[bytes]:
+        """The text of each of the windows ``at``."""
+        last = at + self.windows.length
+        begin, end = (self.starts[at], self.ends[last - 1]) if self.windows.words else (at, last)
+        data = self.bytes.tobytes()
+        return (data[a:b] for a, b in zip(begin.tolist(), end.tolist()))
+
     def minimisers(self) -> np.ndarray:
         """Positions of spans that are the smallest of some whole window."""
         if not len(self.least):
@@ -223,23 +232,22 @@ def _spared(spare: Spare, windows: Windows) -> Callable:
     return settle
 
 
-def _hashed_windows(windows: Windows) -> Callable:
+def _digests(windows: Windows) -> Callable:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, pieces in slices(batches, "piece"):
             part = Slice(pieces, windows)
             at = np.flatnonzero(part.whole)
             piece = part.documents(at)
-            one, two = part.contents(at)
+            digests = [hashlib.blake2b(text, digest_size=20).digest() for text in part.texts(at)]
             start = batch.column("start").to_numpy()[piece] + at - part.bounds[piece]
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(_signed(one)),
-                    pa.array(_signed(two)),
+                    pa.array(digests, pa.binary()),
                     batch.column("copies").take(pa.array(piece)),
                     batch.column("doc_id").take(pa.array(piece)),
                     pa.array(start),
                 ],
-                ["one", "two", "copies", "doc_id", "start"],
+                ["digest", "copies", "doc_id", "start"],
             )
 
     return measure
@@ -318,7 +326,7 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove every unit covered by a suspect window that ``spare`` doesn't spare.
 
-    ``spare_first`` states the same choice for windows counted by hash: the first
+    ``spare_first`` states the same choice for windows counted by digest: the first
     of equal windows is spared, or else only one that has no equal.
 
     Returns one row per document: doc_id, n_units, n_removed, kept (bytes) and
@@ -370,9 +378,9 @@ def remove_repeats(
             merged(split)
             .join(too_large, "bucket", "left_semi")
             .mapInArrow(
-                _hashed_windows(windows), "one long, two long, copies long, doc_id long, start long"
+                _digests(windows), "digest binary, copies long, doc_id long, start long"
             )
-            .groupBy("one", "two")
+            .groupBy("digest")
             .agg(F.sum("copies").alias("total"), F.min(F.struct("doc_id", "start")).alias("first"))
         )
         chosen = counted if spare_first else counted.where("total = 1")

@@ -36,6 +36,17 @@ def test_later_passages_go(spark, crowded):
     assert sum(removed for _, removed, _ in expected.values()) > 500
 
 
+@pytest.mark.parametrize("sizes", [{}, {"crowded": 1, "large": 0}])
+def test_words_with_equal_hashes_are_told_apart(spark, sizes):
+    """Regular strings like these have equal polynomial hashes modulo 2**64."""
+    regular = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    swapped = regular.translate(str.maketrans("ab", "ba"))
+    words = [f"w{i}" for i in range(19)]
+    texts = [" ".join([*words[:9], odd, *words[9:]]) for odd in (regular, swapped, swapped, regular)]
+    found = _found(drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), **sizes))
+    assert [found[i][1] for i in range(4)] == [0, 0, 20, 20]
+
+
 @pytest.mark.parametrize(("length", "crowded"), [(400, 20_000), (60, 2)])
 def test_all_repeated_bytes_go(spark, length, crowded):
     rows = documents()
