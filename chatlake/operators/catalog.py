@@ -20,7 +20,8 @@ def live_items(pages: DataFrame) -> DataFrame:
     """Every item of every listing page, with the page's time and position.
 
     Error bodies (no content) give no items. Returns ``fetched_at, run_at,
-    cursor, item_pos, channel_id, channel_name, viewer_count``.
+    cursor, item_pos, channel_id, channel_name, viewer_count`` and the broadcast's
+    ``live_id, live_title, category, open_date`` as text.
     """
     body = F.from_json("body", LIVE_BODY)
     return (
@@ -34,6 +35,10 @@ def live_items(pages: DataFrame) -> DataFrame:
             F.col("item.channelId").alias("channel_id"),
             F.col("item.channelName").alias("channel_name"),
             F.col("item.concurrentUserCount").alias("viewer_count"),
+            F.col("item.liveId").alias("live_id"),
+            F.col("item.liveTitle").alias("live_title"),
+            F.col("item.liveCategoryValue").alias("category"),
+            F.col("item.openDate").alias("open_date"),
         )
     )
 

@@ -30,6 +30,28 @@ def channel_renames(pages: DataFrame) -> DataFrame:
     )
 
 
+def newest_names(pages: DataFrame) -> DataFrame:
+    """For each older name of a renamed channel, the newest one: ``channel_name, last_name``.
+
+    Names that were ever listed for two channels are left out, since their
+    owner is unclear. Applying the result twice is the same as applying it once:
+    a newest name either belongs to its channel, and stays, or is left out.
+    """
+    owned = (
+        live_items(pages)
+        .filter(F.col("channel_name").isNotNull() & F.col("channel_id").isNotNull())
+        .groupBy("channel_name")
+        .agg(F.min("channel_id").alias("channel_id"), F.max("channel_id").alias("_other"))
+        .filter(F.col("channel_id") == F.col("_other"))
+    )
+    newest = channel_renames(pages).select("channel_id", "last_name")
+    return (
+        owned.join(newest, "channel_id")
+        .filter(F.col("channel_name") != F.col("last_name"))
+        .select("channel_name", "last_name")
+    )
+
+
 def viewer_trend(pages: DataFrame) -> DataFrame:
     """Viewers of each channel at each run: the largest non-null count and the listings."""
     return (

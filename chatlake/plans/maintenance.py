@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlake.functions.time import epoch_micros
+from chatlake.operators.live import newest_names
+from chatlake.plans.live import CHANNEL_RENAMES_SQL
 from chatlake.schemas import CHAT_COLUMNS
 from chatlake.session import new_run_dir
 from chatlake.sinks.chat_table import by_date, read_current, with_dt, write_clustered
@@ -41,6 +43,44 @@ SELECT DISTINCT id, channel_name, ts, chat_type, nickname, msg FROM chat_message
 """
 
 
+def relabel_renamed_channels(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None
+) -> DataFrame:
+    """Write a version of the chat table in which renamed channels have their newest name.
+
+    Chat is stored by display name, so a rename splits a channel's history. Only
+    names that belonged to a single channel are replaced.
+    """
+    out_root = out_root or new_run_dir(spark, "relabel_renamed_channels")
+    path = new_version_path(out_root)
+    messages = read_table(spark, tables_dir, "chat_messages")
+    names = newest_names(read_table(spark, tables_dir, "live_pages"))
+    relabelled = messages.join(names, "channel_name", "left").withColumn(
+        "channel_name", F.coalesce("last_name", "channel_name")
+    )
+    by_date(with_dt(relabelled)).write.partitionBy("dt").parquet(path)
+    return read_chat_table(spark, path, partitioned=True).select(*CHAT_COLUMNS)
+
+
+RELABEL_RENAMED_CHANNELS_SQL = f"""
+WITH renamed AS ({CHANNEL_RENAMES_SQL}),
+items AS (
+  SELECT json_extract_string(item, '$.channelId') AS channel_id,
+         json_extract_string(item, '$.channelName') AS channel_name
+  FROM (SELECT unnest(CAST(json_extract(body, '$.content.data') AS JSON[])) AS item FROM live_pages
+        WHERE json_type(CASE WHEN json_valid(body) THEN body END, '$.content.data') = 'ARRAY')
+),
+owned AS (
+  SELECT channel_name, min(channel_id) AS channel_id FROM items
+  WHERE channel_name IS NOT NULL GROUP BY channel_name HAVING count(DISTINCT channel_id) = 1
+)
+SELECT id, coalesce(last_name, m.channel_name) AS channel_name, ts, chat_type, nickname, msg
+FROM chat_messages m
+LEFT JOIN (SELECT channel_name, last_name FROM owned JOIN renamed USING (channel_id)) n
+  ON n.channel_name = m.channel_name
+"""
+
+
 def compact_chat_table(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Rewrite the chat table clustered by channel key and time within each UTC date."""
     out_root = out_root or new_run_dir(spark, "compact_chat_table")

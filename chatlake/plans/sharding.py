@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlake.constants import SHARD_COUNT, WORKLIST_CAP
+from chatlake.operators import catalog as catalog_ops
 from chatlake.operators import sharding
+from chatlake.plans import catalog as catalog_jobs
 from chatlake.session import new_run_dir
 from chatlake.sinks.files import write_json_version, write_shards
 from chatlake.sources.channel_files import read_channel_list
@@ -86,6 +88,23 @@ def publish_shard_plan(spark: SparkSession, tables_dir: str, out_root: str | Non
     return read_plan(spark, path).select(*PLAN_COLUMNS)
 
 
+def rebuild_collector_shards(
+    spark: SparkSession, tables_dir: str, run_at=catalog_jobs.DEFAULT_RUN, out_root: str | None = None
+) -> DataFrame:
+    """Take one listing run from the catalog update to the collectors' new shards.
+
+    Everything lands under ``out_root``: ``snapshots`` (the run), ``catalog`` (the
+    updated catalog), ``viewers`` (the run's total), ``shards`` (one channel list
+    per shard) and ``summary`` (a line per shard). Returns the plan as read back
+    from the shard lists.
+    """
+    out_root = out_root or new_run_dir(spark, "rebuild_collector_shards")
+    snap = catalog_ops.snapshot(read_table(spark, tables_dir, "live_pages"), run_at)
+    write_json_version(catalog_ops.total_viewers(snap), f"{out_root}/viewers")
+    updated = catalog_jobs.refresh_catalog(spark, tables_dir, run_at, out_root=out_root)
+    return read_plan(spark, publish_plan(spark, updated, out_root)).select(*PLAN_COLUMNS)
+
+
 def shard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per shard: follower total, channel count and largest channel."""
     plan = sharding.shard_plan(read_table(spark, tables_dir, "channel_catalog"))
@@ -158,6 +177,11 @@ FROM plan
 """
 )
 
+# The same plan, made from the catalog after the default listing run.
+REBUILD_COLLECTOR_SHARDS_SQL = PUBLISH_SHARD_PLAN_SQL.replace("channel_catalog", "updated_catalog").replace(
+    "RECURSIVE", f"RECURSIVE updated_catalog AS ({catalog_jobs.REFRESH_CHANNEL_CATALOG_SQL}),", 1
+)
+
 SHARD_SUMMARY_SQL = (
     "WITH"
     + _SINGLE_POOL

@@ -93,6 +93,10 @@ LIVE_ITEM = T.StructType(
         T.StructField("channelId", T.StringType()),
         T.StructField("channelName", T.StringType()),
         T.StructField("concurrentUserCount", T.LongType()),
+        T.StructField("liveId", T.StringType()),
+        T.StructField("liveTitle", T.StringType()),
+        T.StructField("liveCategoryValue", T.StringType()),
+        T.StructField("openDate", T.StringType()),
     ]
 )
 LIVE_BODY = T.StructType(
