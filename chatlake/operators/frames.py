@@ -260,6 +260,11 @@ def message_id(channel_id: Column, frame: Column, pos: Column) -> Column:
     return F.xxhash64(channel_id, frame, pos)
 
 
+def entry_key(channel_id: Column, frame: Column, pos: Column) -> Column:
+    """A 128-bit key of an entry, which tells entries apart that share a message id."""
+    return F.unhex(F.md5(F.concat_ws("\n", channel_id, pos.cast("string"), frame)))
+
+
 def name_messages(normalized: DataFrame, names: DataFrame) -> DataFrame:
     """Attach each message's channel display name; unknown channels give no rows.
 
@@ -273,7 +278,7 @@ def name_messages(normalized: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def to_chat_rows(named: DataFrame) -> DataFrame:
-    """Chat-table rows from named messages that still carry ``frame``."""
+    """Chat-table rows, with their ``entry_key``, from named messages that still carry ``frame``."""
     return named.select(
         message_id(F.col("channel_id"), F.col("frame"), F.col("pos")).alias("id"),
         "channel_name",
@@ -281,6 +286,7 @@ def to_chat_rows(named: DataFrame) -> DataFrame:
         "chat_type",
         "nickname",
         "msg",
+        entry_key(F.col("channel_id"), F.col("frame"), F.col("pos")).alias("entry_key"),
     )
 
 

@@ -16,8 +16,9 @@ from chatlake.operators.quality import delivery_lag
 from chatlake.schemas import CHAT_COLUMNS, PAYLOAD_JSON
 from chatlake.session import new_run_dir
 from chatlake.sinks.chat_table import append_new, overwrite_dates
-from chatlake.sources.tables import read_chat_table, read_stored_chat, read_stream_table, read_table
+from chatlake.sources.tables import path_exists, read_chat_table, read_stored_chat, read_stream_table, read_table
 from chatlake.streaming import dedupe, topic
+from chatlake.streaming.counts import IngestAndCountWriter, read_counts
 from chatlake.streaming.ingest import (
     ChatTableBatchWriter,
     JdbcBatchWriter,
@@ -30,6 +31,18 @@ from chatlake.streaming.ingest import (
 RELAY_TOPIC = "live-chat"
 
 
+def _records(
+    spark: SparkSession, tables_dir: str, brokers: str | None = None, topic_name: str = RELAY_TOPIC
+) -> DataFrame:
+    """The relay topic as a stream: from Kafka if ``brokers`` are given, else the stored records.
+
+    A new query reads Kafka from the earliest record that the topic still holds.
+    """
+    if brokers:
+        return topic.read_topic_stream(spark, topic_name, brokers, starting_offsets="earliest")
+    return read_stream_table(spark, tables_dir, "chat_records")
+
+
 def _names(spark: SparkSession, tables_dir: str, freeze: bool = False) -> DataFrame:
     """Catalog display names; with ``freeze``, read once and cut from their lineage.
 
@@ -87,24 +100,109 @@ def ingest_frames_stream(spark: SparkSession, tables_dir: str, run_dir: str | No
     return read_stored_chat(spark, table_path)
 
 
-def publish_frames_to_topic(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def _publish_frames(
+    spark: SparkSession, tables_dir: str, run_dir: str, brokers: str | None, topic_name: str
+) -> None:
+    """Publish a record per message of the captured frames that weren't published before."""
+    frames = dedupe.distinct_frames(read_stream_table(spark, tables_dir, "chat_frames"))
+    normalized = frame_ops.normalize_frames(frames, keep=["frame"])
+    named = frame_ops.name_messages(normalized, _names(spark, tables_dir, freeze=True))
+    message_id = frame_ops.message_id(F.col("channel_id"), F.col("frame"), F.col("pos"))
+    query = topic.publish_stream(
+        payloads.encode_messages(named).withColumn("id", message_id),
+        topic_name,
+        f"{run_dir}/checkpoint",
+        brokers=brokers,
+        path=f"{run_dir}/topic",
+    )
+    query.awaitTermination()
+
+
+def publish_frames_to_topic(
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str | None = None,
+    brokers: str | None = None,
+    topic_name: str = RELAY_TOPIC,
+) -> DataFrame:
     """Collector job: publish one keyless JSON payload per message to the topic.
 
     Frames are read as a stream, repeats of a capture are dropped, the rest
     are normalized, named and encoded, and the records are published with a
-    checkpoint. Returns the published records with their decoded fields.
+    checkpoint. Returns the published records with their decoded fields; with
+    ``brokers``, the records that the Kafka topic holds.
     """
     run_dir = run_dir or new_run_dir(spark, "publish_frames_to_topic")
-    topic_path = f"{run_dir}/topic"
-    frames = dedupe.distinct_frames(read_stream_table(spark, tables_dir, "chat_frames"))
-    normalized = frame_ops.normalize_frames(frames)
-    named = frame_ops.name_messages(normalized, _names(spark, tables_dir, freeze=True))
-    query = topic.publish_stream(
-        payloads.encode_messages(named), RELAY_TOPIC, f"{run_dir}/checkpoint", path=topic_path
+    _publish_frames(spark, tables_dir, run_dir, brokers, topic_name)
+    if brokers:
+        return published_messages(topic.read_topic(spark, topic_name, brokers))
+    return published_messages(topic.read_published(spark, f"{run_dir}/topic"))
+
+
+def relay_frames_to_chat_table(
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str | None = None,
+    brokers: str | None = None,
+    topic_name: str = RELAY_TOPIC,
+) -> DataFrame:
+    """The whole chat path: publish captured frames, consume the topic, store the messages.
+
+    Both halves have a checkpoint under ``run_dir``; a run with the same folder
+    goes on where the last one stopped. Returns the chat table once the
+    topic is consumed.
+    """
+    run_dir = run_dir or new_run_dir(spark, "relay_frames_to_chat_table")
+    table_path = f"{run_dir}/chat_messages"
+    _publish_frames(spark, tables_dir, f"{run_dir}/collector", brokers, topic_name)
+    topic_path = f"{run_dir}/collector/topic"
+    if brokers or path_exists(spark, topic_path):
+        records = topic.read_topic_stream(
+            spark, topic_name, brokers, path=topic_path, starting_offsets="earliest"
+        )
+        query = start_chat_ingest(
+            records_to_chat_rows(records), ChatTableBatchWriter(table_path), f"{run_dir}/consumer"
+        )
+        query.awaitTermination()
+    return read_stored_chat(spark, table_path)
+
+
+def ingest_and_count_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str | None = None,
+    brokers: str | None = None,
+    topic_name: str = RELAY_TOPIC,
+    processing_time: str | None = None,
+) -> DataFrame:
+    """Main consumer: store every record, set bad payloads aside and keep counts current.
+
+    One stream feeds ``chat_messages``, ``bad_payloads`` and ``window_counts`` under
+    ``run_dir``. A run with the same folder goes on where the last one stopped,
+    without counting anything twice. With ``processing_time`` (such as "10
+    seconds") the stream runs until it is stopped; else it ends with the topic.
+    Returns the messages and donations per channel and five minutes.
+    """
+    run_dir = run_dir or new_run_dir(spark, "ingest_and_count_stream")
+    records = _records(spark, tables_dir, brokers, topic_name)
+    query = start_chat_ingest(
+        records, IngestAndCountWriter(run_dir), f"{run_dir}/checkpoint", processing_time=processing_time
     )
     query.awaitTermination()
-    published = topic.read_published(spark, topic_path)
-    return published_messages(published)
+    return read_counts(spark, run_dir)
+
+
+INGEST_AND_COUNT_STREAM_SQL = """
+SELECT lower(json_extract_string(j, '$.channelName')) AS channel_key,
+       to_timestamp(floor(epoch("timestamp") / 300) * 300) AS window_start,
+       count(*) AS message_count,
+       count(*) FILTER (WHERE json_extract_string(j, '$.chat_type') = '후원') AS donation_count
+FROM (SELECT "timestamp", CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                               THEN decode(value) END AS j
+      FROM chat_records)
+WHERE json_extract_string(j, '$.channelName') IS NOT NULL
+GROUP BY ALL
+"""
 
 
 def published_messages(published: DataFrame) -> DataFrame:
@@ -119,11 +217,17 @@ def published_messages(published: DataFrame) -> DataFrame:
     )
 
 
-def ingest_records_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def ingest_records_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str | None = None,
+    brokers: str | None = None,
+    topic_name: str = RELAY_TOPIC,
+) -> DataFrame:
     """Consume the relay records as a stream into the chat table, exactly once."""
     run_dir = run_dir or new_run_dir(spark, "ingest_records_stream")
     table_path = f"{run_dir}/chat_messages"
-    records = read_stream_table(spark, tables_dir, "chat_records")
+    records = _records(spark, tables_dir, brokers, topic_name)
     query = start_chat_ingest(
         records_to_chat_rows(records), ChatTableBatchWriter(table_path), f"{run_dir}/checkpoint"
     )
@@ -131,12 +235,18 @@ def ingest_records_stream(spark: SparkSession, tables_dir: str, run_dir: str | N
     return read_stored_chat(spark, table_path)
 
 
-def batch_ingest_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+def batch_ingest_counts(
+    spark: SparkSession,
+    tables_dir: str,
+    run_dir: str | None = None,
+    brokers: str | None = None,
+    topic_name: str = RELAY_TOPIC,
+) -> DataFrame:
     """The records ingest with its per-batch log of stored rows."""
     run_dir = run_dir or new_run_dir(spark, "batch_ingest_counts")
     table_path = f"{run_dir}/chat_messages"
     log_path = f"{run_dir}/batch_log"
-    records = read_stream_table(spark, tables_dir, "chat_records")
+    records = _records(spark, tables_dir, brokers, topic_name)
     writer = ChatTableBatchWriter(table_path, log_path=log_path, preview_rows=5)
     query = start_chat_ingest(records_to_chat_rows(records), writer, f"{run_dir}/checkpoint")
     query.awaitTermination()
@@ -153,6 +263,8 @@ def ingest_records_jdbc(
     table: str = "chat_messages",
     run_dir: str | None = None,
     properties: dict[str, str] | None = None,
+    brokers: str | None = None,
+    topic_name: str = RELAY_TOPIC,
 ) -> DataFrame:
     """Stream the relay records into a JDBC table through per-batch appends.
 
@@ -170,7 +282,7 @@ def ingest_records_jdbc(
         url = f"jdbc:derby:{local_dir}/derby;create=true"
         properties = {"driver": DERBY_DRIVER, **(properties or {})}
     properties = properties or {}
-    records = read_stream_table(spark, tables_dir, "chat_records")
+    records = _records(spark, tables_dir, brokers, topic_name)
     writer = JdbcBatchWriter(url, table, properties)
     query = start_chat_ingest(records_to_chat_rows(records), writer, f"{run_dir}/checkpoint")
     query.awaitTermination()

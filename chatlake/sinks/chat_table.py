@@ -1,12 +1,13 @@
 """Writers for the date-partitioned chat table.
 
 The chat table is a Parquet folder partitioned by ``dt``, the UTC date of
-``ts``. Appends are idempotent: rows whose id is already stored are left out
-by an anti-join on ``(dt, id)``, so replaying a batch after a failure adds
-nothing. The new rows are staged once and their distinct dates (a handful of
-values) restrict the stored side to exactly those partitions, so the check
-reads the touched days only, never the whole table. A first load has nothing
-to check against and is written in one pass.
+``ts``. Appends are idempotent: rows that are already stored are left out by an
+anti-join on ``(dt, id)``, so replaying a batch after a failure adds nothing.
+Ids made from frames are 64-bit hashes, which two entries may share. Their rows
+also carry a 128-bit ``entry_key``; only rows that agree in both are the same.
+The new rows are staged once and their distinct dates restrict the stored side
+to exactly those partitions, so the check reads the touched days only. A first
+load has nothing to check against and is written in one pass.
 """
 
 from __future__ import annotations
@@ -23,11 +24,22 @@ from chatlake.sinks.versions import latest_version
 from chatlake.sources.tables import path_exists, read_chat_table
 
 
+ENTRY_KEY = "entry_key"
+# Message times come from senders; a batch that touches more dates is checked against all.
+MAX_DATES = 1000
+
+
 def with_dt(rows: DataFrame) -> DataFrame:
     """Chat rows plus their partition column ``dt``."""
     return rows.select(*CHAT_COLUMNS, utc_date("ts").alias("dt"))
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Chat rows with ``dt`` and their entry key; it is null where the id is unique by itself."""
+    key = F.col(ENTRY_KEY) if ENTRY_KEY in rows.columns else F.lit(None).cast("binary").alias(ENTRY_KEY)
+    return rows.select(*CHAT_COLUMNS, key, utc_date("ts").alias("dt"))
+
+
 def by_date(rows: DataFrame) -> DataFrame:
     """Rows laid out for a date-partitioned write.
 
@@ -40,19 +52,22 @@ def by_date(rows: DataFrame) -> DataFrame:
 
 
 def unstored(rows: DataFrame, table_path: str, dates: list | None = None) -> DataFrame:
-    """Rows (with ``dt``) whose id is not yet in the table, one per id.
+    """Rows (with ``dt`` and entry key) that the table doesn't hold yet, each once.
 
     ``dates`` lists the dates the rows touch; when given, only those
-    partitions of the table are read for the check.
+    partitions of the table are read for the check. A stored row without a key
+    stands for every entry of its id.
     """
     spark = rows.sparkSession
-    fresh = rows.dropDuplicates(["id"])
+    fresh = rows.dropDuplicates(["id", ENTRY_KEY])
     if not path_exists(spark, table_path):
         return fresh
-    stored = read_chat_table(spark, table_path, partitioned=True).select("dt", "id")
+    stored = spark.read.schema(f"id long, {ENTRY_KEY} binary, dt date").parquet(table_path)
     if dates is not None:
         stored = stored.filter(F.col("dt").isin(dates))
-    return fresh.join(stored, ["dt", "id"], "left_anti")
+    stored = stored.select(F.col("dt").alias("_dt"), F.col("id").alias("_id"), F.col(ENTRY_KEY).alias("_key"))
+    same = (F.col("dt") == F.col("_dt")) & (F.col("id") == F.col("_id"))
+    return fresh.join(stored, same & (F.col("_key").isNull() | (F.col("_key") == F.col(ENTRY_KEY))), "left_anti")
 
 
 def _write_counted(rows: DataFrame, table_path: str) -> int:
@@ -65,7 +80,7 @@ def _write_counted(rows: DataFrame, table_path: str) -> int:
 def append_new(
     rows: DataFrame, table_path: str, announce: Callable[[int], None] | None = None
 ) -> int:
-    """Append chat rows whose ids the table does not hold yet; returns rows written.
+    """Append chat rows that the table does not hold yet; returns rows written.
 
     A first load (no table yet) needs no check and is written in one pass;
     later appends stage the rows once to learn their dates and write nothing
@@ -76,13 +91,15 @@ def append_new(
     spark = rows.sparkSession
     first_load = not path_exists(spark, table_path)
     if first_load and announce is None:
-        return _write_counted(with_dt(rows).dropDuplicates(["id"]), table_path)
-    staged = with_dt(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        return _write_counted(_keyed(rows).dropDuplicates(["id", ENTRY_KEY]), table_path)
+    staged = _keyed(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        dates = None if first_load else [r.dt for r in staged.select("dt").distinct().collect()]
-        if dates == []:
-            return 0
-        fresh = unstored(staged, table_path, dates)
+        dates = None
+        if not first_load:
+            dates = [r.dt for r in staged.select("dt").distinct().limit(MAX_DATES + 1).collect()]
+            if not dates:
+                return 0
+        fresh = unstored(staged, table_path, dates if dates and len(dates) <= MAX_DATES else None)
         if announce is not None:
             announce(fresh.count())
         return _write_counted(fresh, table_path)

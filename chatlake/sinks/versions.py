@@ -18,7 +18,7 @@ def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:6]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -26,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Complete version folders under ``root``, oldest first."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     jvm = spark.sparkContext._jvm
