@@ -110,20 +110,16 @@ def _only_windows(
     if not len(every):
         return every, every
     text = _Suffixes(part)
-    # Equal windows have equal hashes, so a hash that occurs once needs no sorting.
-    order = np.argsort(text.whole[every])
-    value = text.whole[every[order]]
-    same = value[1:] == value[:-1]
-    shared = np.zeros(len(every), bool)
-    shared[order[1:][same]] = True
-    shared[order[:-1][same]] = True
-    at = every[shared]
+    # Suffixes are sorted within groups that begin alike; one alone in its group has no equal.
+    begin = part.hashes.spans(every, every + text.length // 2)
+    order = np.argsort(begin, kind="stable")
+    at, begin = every[order], begin[order]
+    alike = np.zeros(len(at), bool)
+    alike[1:] = begin[1:] == begin[:-1]
+    alike[:-1] |= alike[1:]
+    at, begin = at[alike], begin[alike]
     repeated = np.zeros(len(part.whole), bool)
     if len(at):
-        # Suffixes are sorted within groups that begin alike.
-        begin = part.hashes.spans(at, at + part.windows.span)
-        order = np.argsort(begin, kind="stable")
-        at, begin = at[order], begin[order]
         heads = np.flatnonzero(np.concatenate(([True], begin[1:] != begin[:-1])))
         sizes = np.diff(np.append(heads, len(at)))
         first = np.repeat(heads, sizes)
