@@ -256,6 +256,14 @@ def batch_ingest_counts(
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
+def embedded_database(spark: SparkSession, run_dir: str) -> tuple[str, dict[str, str]]:
+    """URL and driver of a Derby database in ``run_dir``, which only this process can open."""
+    folder = run_dir.replace("file:", "")
+    # Keep the database's log beside its files, not in the working directory.
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return f"jdbc:derby:{folder}/derby;create=true", {"driver": DERBY_DRIVER}
+
+
 def ingest_records_jdbc(
     spark: SparkSession,
     tables_dir: str,
@@ -274,13 +282,8 @@ def ingest_records_jdbc(
     """
     run_dir = run_dir or new_run_dir(spark, "ingest_records_jdbc")
     if url is None:
-        local_dir = run_dir.replace("file:", "")
-        # Keep the embedded database's log beside its files, not in the working directory.
-        spark.sparkContext._jvm.java.lang.System.setProperty(
-            "derby.stream.error.file", f"{local_dir}/derby.log"
-        )
-        url = f"jdbc:derby:{local_dir}/derby;create=true"
-        properties = {"driver": DERBY_DRIVER, **(properties or {})}
+        url, driver = embedded_database(spark, run_dir)
+        properties = {**driver, **(properties or {})}
     properties = properties or {}
     records = _records(spark, tables_dir, brokers, topic_name)
     writer = JdbcBatchWriter(url, table, properties)
