@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from chatlake.plans import activity, catalog, dashboard, ingest, live, reports, sharding
+from chatlake.plans import activity, broadcasts, catalog, dashboard, ingest, live, reports, sharding
 
 READ_ONLY_JOBS = [
     dashboard.recent_message_counts,
@@ -45,6 +45,9 @@ READ_ONLY_JOBS = [
     catalog.similar_channel_names,
     catalog.follower_lookup_failures,
     catalog.catalog_duplicates_report,
+    broadcasts.label_chat_with_broadcasts,
+    broadcasts.broadcast_report,
+    broadcasts.donation_amounts,
     live.channel_renames,
     live.viewer_trend,
     live.channel_live_summary,
