@@ -13,9 +13,10 @@ from chatlake.functions.time import utc_date
 from chatlake.operators import frames as frame_ops
 from chatlake.operators import payloads
 from chatlake.operators.quality import delivery_lag
-from chatlake.schemas import CHAT_COLUMNS, PAYLOAD_JSON
+from chatlake.schemas import CHAT_COLUMNS, CHAT_MESSAGES, PAYLOAD_JSON
 from chatlake.session import new_run_dir
 from chatlake.sinks.chat_table import append_new, overwrite_dates
+from chatlake.sources.jdbc import read_chat_jdbc, time_bounds
 from chatlake.sources.tables import path_exists, read_chat_table, read_stored_chat, read_stream_table, read_table
 from chatlake.streaming import dedupe, topic
 from chatlake.streaming.counts import IngestAndCountWriter, read_counts
@@ -253,6 +254,8 @@ def batch_ingest_counts(
     return read_batch_log(spark, log_path)
 
 
+# Connections that read the relational table side by side, each a range of times.
+JDBC_READS = 8
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
@@ -285,12 +288,14 @@ def ingest_records_jdbc(
         url, driver = embedded_database(spark, run_dir)
         properties = {**driver, **(properties or {})}
     properties = properties or {}
+    # Creates the table, also when no record arrives.
+    spark.createDataFrame([], CHAT_MESSAGES).write.jdbc(url, table, mode="append", properties=properties)
     records = _records(spark, tables_dir, brokers, topic_name)
     writer = JdbcBatchWriter(url, table, properties)
     query = start_chat_ingest(records_to_chat_rows(records), writer, f"{run_dir}/checkpoint")
     query.awaitTermination()
-    stored = spark.read.jdbc(url, table, properties=properties)
-    return stored.select(*CHAT_COLUMNS).dropDuplicates(["id"])
+    first, last = time_bounds(spark, url, table, properties)
+    return read_chat_jdbc(spark, url, table, properties, first, last, partitions=JDBC_READS)
 
 
 def backfill_chat_from_records(
