@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatlake.constants import SHARD_COUNT, WORKLIST_CAP
 from chatlake.operators import catalog as catalog_ops
-from chatlake.operators import sharding
+from chatlake.operators import rebalance, sharding
 from chatlake.plans import catalog as catalog_jobs
 from chatlake.session import new_run_dir
 from chatlake.sinks.files import write_json_version, write_shards
@@ -36,6 +36,12 @@ SHARD_FILE_SCHEMA = T.StructType(
     ]
 )
 
+# Lists of rebalanced shards also tell where each channel was before.
+MOVES_FILE_SCHEMA = T.StructType(
+    SHARD_FILE_SCHEMA.fields
+    + [T.StructField("old_shard", T.IntegerType()), T.StructField("moved", T.BooleanType())]
+)
+
 
 def publish_plan(spark: SparkSession, catalog: DataFrame, out_root: str, k: int = SHARD_COUNT) -> str:
     """Compute the single-pool plan, write one channel list per shard and a summary.
@@ -105,6 +111,60 @@ def rebuild_collector_shards(
     return read_plan(spark, publish_plan(spark, updated, out_root)).select(*PLAN_COLUMNS)
 
 
+def rebalance_running_shards(
+    spark: SparkSession,
+    tables_dir: str,
+    run_at=catalog_jobs.DEFAULT_RUN,
+    running_plan: str | None = None,
+    out_root: str | None = None,
+    k: int = SHARD_COUNT,
+) -> DataFrame:
+    """Even out the running shards after a listing run while moving few channels.
+
+    The running plan is read from the shard lists at ``running_plan``; without
+    them it is the plan of the stored catalog. Follower counts that the lookup
+    knows replace those of the catalog. Under ``out_root`` it writes ``catalog``,
+    ``shards`` (one channel list per shard) and ``summary`` (per shard the follower
+    total and how many channels moved in). Returns the plan as read back.
+    """
+    out_root = out_root or new_run_dir(spark, "rebalance_running_shards")
+    if running_plan is None:
+        running = sharding.shard_plan(read_table(spark, tables_dir, "channel_catalog"), k)
+    else:
+        running = read_plan(spark, running_plan)
+    lookup = catalog_ops.follower_lookup(read_table(spark, tables_dir, "follower_pages"))
+    known = lookup.filter(F.col("follower_count") > 0).withColumnRenamed("follower_count", "_known")
+    updated = (
+        catalog_jobs.refresh_catalog(spark, tables_dir, run_at, out_root=out_root)
+        .join(known, "channel_id", "left")
+        .withColumn("follower_count", F.coalesce("_known", "follower_count"))
+    )
+    plan = rebalance.rebalance(sharding.shard_plan(updated, k), running, k)
+    in_shard = Window.partitionBy("shard_id").orderBy(F.desc("follower_count"), "channel_id")
+    files = plan.select(
+        F.col("channel_name").alias("channelName"),
+        F.col("channel_id").alias("channelId"),
+        F.col("concurrent_user_count").alias("concurrentUserCount"),
+        F.col("follower_count").alias("followerCount"),
+        "shard_id",
+        (F.row_number().over(in_shard) - 1).alias("shard_pos"),
+        "old_shard",
+        "moved",
+    )
+    path = write_shards(files, f"{out_root}/shards")
+    written = read_channel_list(spark, path, MOVES_FILE_SCHEMA).select(
+        F.col("channelId").alias("channel_id"),
+        F.col("channelName").alias("channel_name"),
+        F.col("concurrentUserCount").alias("concurrent_user_count"),
+        F.col("followerCount").alias("follower_count"),
+        "old_shard",
+        "shard_id",
+        "moved",
+    )
+    write_json_version(rebalance.move_summary(written, k), f"{out_root}/summary")
+    return written
+
+
 def shard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per shard: follower total, channel count and largest channel."""
     plan = sharding.shard_plan(read_table(spark, tables_dir, "channel_catalog"))
