@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlake.functions.time import hour_floor
@@ -103,3 +103,38 @@ def page_chain_check(pages: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("items"),
         F.count_if(F.col("cursor").isNotNull() & F.col("_linked").isNull()).alias("orphan_pages"),
     )
+
+
+def silent_channels(pages: DataFrame, frames: DataFrame, collected: DataFrame) -> DataFrame:
+    """Collected channels (``channel_id, shard_id``) live in a run, and whether frames came in its hour.
+
+    Any distinct frame shows a working socket. Frames are compared by digest, so
+    their text isn't shuffled. ``shard_silent`` marks runs in which a whole shard got nothing.
+    """
+    live = live_items(pages).select("channel_id", "run_at").distinct().join(collected, "channel_id")
+    received = (
+        frames.filter(F.col("received_at").isNotNull())
+        .join(collected.select("channel_id"), "channel_id", "left_semi")
+        .select("channel_id", "received_at", F.sha2("frame", 256).alias("digest"))
+        .distinct()
+        .groupBy("channel_id", hour_floor("received_at").alias("run_at"))
+        .agg(F.count(F.lit(1)).alias("frames"), F.max("received_at").alias("last"))
+    )
+    so_far = Window.partitionBy("channel_id").orderBy("run_at")
+    in_shard = Window.partitionBy("run_at", "shard_id")
+    return (
+        live.join(received, ["channel_id", "run_at"], "full")
+        .withColumn("last_frame_at", F.max("last").over(so_far))
+        .filter(F.col("shard_id").isNotNull())
+        .withColumn("frames", F.coalesce("frames", F.lit(0)))
+        .withColumn("silent", F.col("frames") == 0)
+        .select(
+            "run_at",
+            "channel_id",
+            "shard_id",
+            "frames",
+            "last_frame_at",
+            "silent",
+            F.bool_and("silent").over(in_shard).alias("shard_silent"),
+        )
+    )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatlake.operators import activity, sketches
+from chatlake.operators import activity, forecast, mood, sketches
 from chatlake.sources.tables import read_table
 
 DEFAULT_CHANNEL = "달빛라디오"
 WEEK_START = "2026-03-02 00:00:00"
 WEEK_END = "2026-03-09 00:00:00"
+FORECAST_FROM = "2026-03-07 00:00:00"
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,3 +256,38 @@ SELECT channel_key, day, count(*) AS chatters,
 FROM nxt
 GROUP BY channel_key, day
 """
+
+
+def forecast_chat_load(spark: SparkSession, tables_dir: str, t=FORECAST_FROM) -> DataFrame:
+    """Expected messages per channel for each hour of the day that starts at ``t``."""
+    return forecast.forecast_load(_messages(spark, tables_dir), t)
+
+
+def chat_mood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How viewers feel in each channel, hour by hour."""
+    return mood.mood_by_hour(_messages(spark, tables_dir))
+
+
+_FEELINGS_SQL = ",\n         ".join(
+    f"count(*) FILTER (WHERE regexp_matches(lower(msg), '{cues}')) AS {name}"
+    for name, cues in (mood.GOOD_CUES | mood.BAD_CUES).items()
+)
+
+CHAT_MOOD_SQL = f"""
+WITH hours AS (
+  SELECT lower(channel_name) AS channel_key, to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start,
+         count(*) AS messages,
+         {_FEELINGS_SQL}
+  FROM chat_messages WHERE channel_name IS NOT NULL AND msg IS NOT NULL
+  GROUP BY ALL
+), balanced AS (
+  SELECT *, amused + excited + pleased AS good, sad + annoyed AS bad FROM hours
+), compared AS (
+  SELECT *, coalesce(sum(good - bad) OVER c / nullif(sum(good + bad) OVER c, 0), 0)::DOUBLE AS usual
+  FROM balanced WINDOW c AS (PARTITION BY channel_key)
+)
+SELECT channel_key, hour_start, messages, amused, excited, pleased, sad, annoyed,
+       (good - bad + 20 * usual) / (good + bad + 20) AS mood,
+       (good - bad + 20 * usual) / (good + bad + 20) - usual AS change
+FROM compared
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlake.operators import live
+from chatlake.plans import sharding
 from chatlake.sources.tables import read_table
 
 _ITEMS_SQL = """
@@ -107,3 +108,34 @@ SELECT run_at,
 FROM p
 GROUP BY run_at
 """
+
+
+def silent_live_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live channels from which the collectors captured nothing after a listing run."""
+    return live.silent_channels(
+        read_table(spark, tables_dir, "live_pages"),
+        read_table(spark, tables_dir, "chat_frames"),
+        sharding.collector_worklists(spark, tables_dir).select("channel_id", "shard_id"),
+    )
+
+
+SILENT_LIVE_CHANNELS_SQL = (
+    sharding.COLLECTOR_WORKLISTS_SQL.replace("SELECT local_shard", ", collected AS (SELECT local_shard")
+    + "),"
+    + _ITEMS_SQL
+    + """, runs AS (
+  SELECT DISTINCT i.run_at, i.channel_id, c.shard_id FROM items i JOIN collected c USING (channel_id)
+), counted AS (
+  SELECT r.*,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM chat_frames) f
+          WHERE f.channel_id = r.channel_id AND f.received_at >= r.run_at
+            AND f.received_at < r.run_at + INTERVAL 1 HOUR) AS frames,
+         (SELECT max(f.received_at) FROM chat_frames f
+          WHERE f.channel_id = r.channel_id AND f.received_at < r.run_at + INTERVAL 1 HOUR) AS last_frame_at
+  FROM runs r
+)
+SELECT run_at, channel_id, shard_id, frames, last_frame_at, frames = 0 AS silent,
+       bool_and(frames = 0) OVER (PARTITION BY run_at, shard_id) AS shard_silent
+FROM counted
+"""
+)
