@@ -4,10 +4,13 @@ Words are merged many at a time. Each row of a matrix holds a word's parts, a
 second matrix the merge ranks of neighbouring parts. A step finds the smallest
 rank in each row, deletes that boundary and looks up the two ranks beside it.
 Since every row loses one part, rows with equally many parts stay together.
+Scanning takes the square of a word's length, so long words are merged one by
+one: a heap gives the smallest rank, and links lead to the neighbouring parts.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -23,6 +26,8 @@ from chatlake.llm.arrays import slices
 
 # Distinct chunks between white space whose tokens a task remembers.
 MEMORY = 800_000
+# Bytes from which a word counts as long.
+LONG_WORD = 500
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -59,6 +64,7 @@ class WordBpe:
         order = np.argsort(keys)
         self.keys, self.ranks = np.append(keys[order], _NEVER), np.append(order, _NEVER)
         self.merged = np.array([vocab[a + b] for a, b in pairs])
+        self.rank_of = dict(zip(self.keys.tolist(), self.ranks.tolist()))
         self.known: dict[bytes, bytes] = {}
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -116,6 +122,34 @@ class WordBpe:
         ranks[right, at[right]] = self._rank(parts[right, at[right]], parts[right, at[right] + 1])
         return parts, ranks, rows
 
+    def _merge_long(self, word: bytes) -> bytes:
+        """The token ids of one long word; of equal ranks the leftmost is merged first."""
+        octets, n = np.frombuffer(word, np.uint8), len(word)
+        ids = self.inner[octets]
+        ids[-1] = self.last[octets[-1]]
+        ranks = [*self._rank(ids[:-1], ids[1:]).tolist(), _NEVER]
+        ids = ids.tolist()
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        heap = [(rank, at) for at, rank in enumerate(ranks) if rank != _NEVER]
+        heapq.heapify(heap)
+        while heap:
+            rank, at = heapq.heappop(heap)
+            if ranks[at] != rank:
+                continue  # one of the two parts has changed since
+            gone = after[at]
+            ids[at], ids[gone], ranks[gone] = int(self.merged[rank]), None, _NEVER
+            after[at] = after[gone]
+            if after[at] < n:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left < 0:
+                    continue
+                right = after[left]
+                ranks[left] = self.rank_of.get((ids[left] << 32) | ids[right], _NEVER) if right < n else _NEVER
+                if ranks[left] != _NEVER:
+                    heapq.heappush(heap, (ranks[left], left))
+        return np.array([i for i in ids if i is not None], "<u4").tobytes()
+
     def _learn(self, chunks: list[bytes]) -> None:
         """Remember the tokens of chunks of text without white space.
 
@@ -131,8 +165,10 @@ class WordBpe:
             for chunk in other
         ]
         pieces = ["\n".join(self.pattern.findall(text)).encode().split(b"\n") for text in texts]
-        words = list({*map(bytes.lower, plain), *(word for own in pieces for word in own if word)})
-        tokens = dict(zip(words, self._merge(words)))
+        words = {*map(bytes.lower, plain), *(word for own in pieces for word in own if word)}
+        short = [word for word in words if len(word) < LONG_WORD]
+        tokens = dict(zip(short, self._merge(short)))
+        tokens |= {word: self._merge_long(word) for word in words if len(word) >= LONG_WORD}
         tokens[b""] = b""
         self.known |= zip(plain, map(tokens.__getitem__, map(bytes.lower, plain)))
         self.known |= zip(other, [b"".join(map(tokens.__getitem__, own)) for own in pieces])

@@ -188,3 +188,15 @@ def test_tokens_equal_the_library(spark):
         assert np.frombuffer(found[doc_id].ids, "<u4").tolist() == ids
         assert found[doc_id].n_tokens == len(ids)
         assert found[doc_id].decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_long_words_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder, library = bpe.WordBpe(file.read()), Tokenizer.from_file(path)
+    letters = np.random.default_rng(5).choice(list("etaoinshrdlu"), 30_000)
+    limit = bpe.LONG_WORD
+    texts = ["".join(letters[:n]) for n in (limit - 1, limit, limit + 1, 30_000)]
+    texts += ["a" * 5001, "ab" * 3000, "é" * 800 + "x", "가나다라마" * 700, "x " + "Z" * 900 + "!" * 1200 + " y"]
+    for text, ids in zip(texts, encoder.encode([text.encode() for text in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
