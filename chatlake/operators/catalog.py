@@ -71,7 +71,7 @@ def new_channels(snap: DataFrame, catalog: DataFrame, dedupe: bool = True) -> Da
     """Snapshot items whose id the catalog does not hold (exact comparison).
 
     With ``dedupe`` each new id appears once (most viewers, then lowest
-    name); without it every listed item is kept, as the reference flow does.
+    name); without it every listed item is kept.
     """
     fresh = snap.filter(F.col("channel_id").isNotNull()).join(
         catalog.select("channel_id"), "channel_id", "left_anti"

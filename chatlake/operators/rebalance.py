@@ -38,7 +38,8 @@ class _Shards:
 
     def fewest(self, shard: int, excess: int, below: float = float("inf")) -> Counter | None:
         """The fewest channels lighter than ``below`` that weigh ``excess`` together, if there are any."""
-        own = sorted((self.kinds[i][2], i) for i, n in self.held[shard].items() if n and self.kinds[i][2] < below)
+        held = self.held[shard]
+        own = sorted((self.kinds[i][2], i) for i, n in held.items() if n and self.kinds[i][2] < below)
         out = Counter()
         while excess > 0:
             if not own:
@@ -48,12 +49,12 @@ class _Shards:
                 out[own[at][1]] += 1
                 break
             weight, kind = own.pop()
-            n = min(self.held[shard][kind], (excess - 1) // weight) if weight else 0
+            n = min(held[kind], (excess - 1) // weight) if weight else 0
             if n == 0:
                 return None
             out[kind] += n
             excess -= n * weight
-            if n < self.held[shard][kind]:
+            if n < held[kind]:
                 own.append((weight, kind))  # one more of this kind is enough
         return out
 
@@ -76,7 +77,8 @@ class _Shards:
                 shard = self.loads.index(min(self.loads))
                 if self.loads[shard] - weight > self.limit:
                     # Lighter channels make room, in the shard where that takes the fewest.
-                    rooms = [(self.fewest(s, load - weight - self.limit, -weight), s) for s, load in enumerate(self.loads)]
+                    full = [load - weight - self.limit for load in self.loads]
+                    rooms = [(self.fewest(s, excess, -weight), s) for s, excess in enumerate(full)]
                     rooms = [(out.total(), s, out) for out, s in rooms if out is not None]
                     if not rooms:
                         return False
@@ -144,7 +146,9 @@ def split_kinds(kinds: list[tuple[int, int, int, int]], k: int, slack_percent: i
     return min(options, key=_Shards.moved).held
 
 
-def rebalance(fresh: DataFrame, running: DataFrame, k: int = SHARD_COUNT, slack_percent: int = SLACK_PERCENT) -> DataFrame:
+def rebalance(
+    fresh: DataFrame, running: DataFrame, k: int = SHARD_COUNT, slack_percent: int = SLACK_PERCENT
+) -> DataFrame:
     """The channels of the ``fresh`` plan with ``old_shard``, ``shard_id`` and ``moved``.
 
     ``running`` holds ``channel_id, shard_id`` of the plan the collectors run now.

@@ -66,7 +66,7 @@ def test_worklist_cap(spark):
     assert sorted(r.shard_pos for r in work) == list(range(100))
 
 
-def test_reads_reference_shaped_lists(spark, scratch_dir):
+def test_reads_lists_of_one_array_per_file(spark, scratch_dir):
     # Made-up shard lists in the one-array-per-file shape.
     for shard in range(2):
         items = [{"channelName": f"n{shard}{i}", "channelId": f"{shard}{i}", "concurrentUserCount": 1,

@@ -50,6 +50,7 @@ def test_opens_only_files_that_can_match(spark, tmp_path):
     assert text_index.extend_index(spark, table, f"{root}/index") == 1
     assert text_index.extend_index(spark, table, f"{root}/index") == 0
     assert found("absent") == ([], 4, 0)
+    assert dashboard.indexed_text_search(spark, "", "off", table, root).count() == 1
     assert found("bz")[1:] == (4, 1)
     stored = spark.read.parquet(table)
     for keyword in KEYWORDS:
