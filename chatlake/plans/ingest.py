@@ -312,7 +312,8 @@ def backfill_chat_from_records(
     overwrite_dates(rows, table_path)
     written = read_chat_table(spark, table_path, partitioned=True)
     touched = rows.select(utc_date("ts").alias("dt")).distinct()
-    return written.join(touched, "dt", "left_semi").select(*CHAT_COLUMNS)
+    # The dates are few; a shuffle on them would send a whole day to one task.
+    return written.join(F.broadcast(touched), "dt", "left_semi").select(*CHAT_COLUMNS)
 
 
 BACKFILL_CHAT_FROM_RECORDS_SQL = """

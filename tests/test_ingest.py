@@ -106,6 +106,24 @@ def test_backfill_matches_sql_and_is_idempotent(spark, sf001, con, scratch_dir):
     assert _sorted_rows(again, CHAT_COLUMNS) == first_rows
 
 
+def test_backfill_reads_its_rows_back_without_a_shuffle(spark, scratch_dir):
+    records = [(f'{{"msg": "{i}"}}'.encode(), 0, i) for i in range(20)]
+    rows = spark.createDataFrame(records, "value binary, partition int, offset long")
+    rows = rows.withColumn("timestamp", F.timestamp_seconds(F.lit(1_772_961_000) + F.col("offset") * 86_400))
+    rows.write.parquet(f"{scratch_dir}/chat_records.parquet")
+    limits = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for limit in limits:
+        spark.conf.set(limit, "-1")  # as with a table too large to broadcast
+    try:
+        written = ingest.backfill_chat_from_records(spark, scratch_dir)
+        assert sorted(r.msg for r in written.collect()) == sorted(str(i) for i in range(20))
+        plan = written._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_jdbc_ingest_equals_stream(spark, sf001):
     jdbc = ingest.ingest_records_jdbc(spark, sf001)
     direct = payloads.decode_records(read_table(spark, sf001, "chat_records"))
