@@ -40,14 +40,24 @@ def table_files(spark: SparkSession, table_path: str) -> dict[str, str]:
     return files
 
 
-def _grams(text: F.Column) -> F.Column:
-    """The distinct sequences of one to three characters in a text."""
-    chars = F.split(text, "")
-    found = [chars]
-    for length in range(2, LONGEST + 1):
-        following = F.slice(chars, length, F.greatest(F.size(chars), F.lit(1)))
-        found.append(F.zip_with(found[-1], following, lambda head, last: F.concat(head, last)))
-    return F.array_distinct(F.array_compact(F.concat(*found)))
+def _sequences(text: F.Column) -> F.Column:
+    """The sequence of up to three characters that begins at each character of a text."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{LONGEST}}}))."), F.lit(1))
+
+
+def _grams(messages: DataFrame) -> DataFrame:
+    """The distinct sequences of one to three characters in each file's messages.
+
+    Only the longest sequence at each character is cut from the messages. The shorter
+    ones begin the longer ones, of which a file has far fewer than characters.
+    """
+    source = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    longest = messages.select(F.explode(_sequences(F.lower("msg"))).alias("gram"), *source).distinct()
+    # File paths arrive percent-encoded, where a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("file_path"), F.lit("+"), F.lit("%2B")))
+    key = F.concat_ws("|", path, F.col("file_size"), F.unix_millis(F.col("file_modification_time")))
+    starts = F.array(*[F.left("gram", F.lit(length)) for length in range(1, LONGEST + 1)])
+    return longest.select(F.explode(starts).alias("gram"), key.alias("file")).distinct()
 
 
 def read_index(spark: SparkSession, index_root: str) -> DataFrame:
@@ -68,16 +78,10 @@ def extend_index(spark: SparkSession, table_path: str, index_root: str) -> int:
     fresh = {key: path for key, path in table_files(spark, table_path).items() if key not in known}
     if not fresh:
         return 0
-    # File paths arrive percent-encoded, where a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    key = F.concat_ws(
-        "|", path, F.col("_metadata.file_size"), F.unix_millis(F.col("_metadata.file_modification_time"))
-    )
     texts = spark.read.schema("msg string").parquet(*fresh.values()).filter(F.col("msg") != "")
-    grams = texts.select(F.explode(_grams(F.lower("msg"))).alias("gram"), key.alias("file")).distinct()
     marks = spark.createDataFrame([("", file) for file in fresh], INDEX_SCHEMA)
     (
-        grams.unionByName(marks)
+        _grams(texts).unionByName(marks)
         .repartitionByRange("gram", "file")
         .sortWithinPartitions("gram", "file")
         .write.parquet(new_version_path(index_root))

@@ -61,6 +61,19 @@ def test_opens_only_files_that_can_match(spark, tmp_path):
     assert len(text_index.files_to_open(spark, table, f"{root}/index", ["absent"])[0]) == 1
 
 
+def test_index_cuts_one_sequence_per_character(spark, tmp_path):
+    texts = ["aB😀\nd", "x", "첫첫첫첫", "", None]
+    store(spark, texts, f"{tmp_path}/table")
+    messages = spark.read.schema("msg string").parquet(f"{tmp_path}/table")
+    assert text_index.extend_index(spark, f"{tmp_path}/table", f"{tmp_path}/index") == 1
+    indexed = [r.gram for r in text_index.read_index(spark, f"{tmp_path}/index").collect()]
+    lowered = [text.lower() for text in texts if text]
+    want = {text[i : i + n] for text in lowered for n in (1, 2, 3) for i in range(len(text) - n + 1)}
+    assert sorted(indexed) == sorted(want | {""})
+    cut = messages.select(F.sum(F.size(text_index._sequences(F.lower("msg"))))).first()[0]
+    assert cut == sum(map(len, lowered))
+
+
 def test_keywords_must_not_be_empty(spark):
     with pytest.raises(ValueError):
         dashboard.indexed_text_search(spark, "", ("a", ""))
