@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from chatlake.llm import repeats
+from chatlake.llm.arrays import SLICE_BYTES
 from chatlake.llm.byte_dedup import drop_repeated_bytes
 from chatlake.llm.passage_dedup import drop_repeated_passages
 from tests.llm.rows import SCHEMA, documents
@@ -97,3 +100,24 @@ def test_no_task_holds_a_large_bucket(spark, remove, monkeypatch):
     usual = held.value
     assert _found(remove(docs, **sizes, crowded=1, large=0)) == expected
     assert held.value == usual > 0
+
+
+def test_small_buckets_are_settled_a_slice_at_a_time():
+    sizes = [3] * 1500 + [3000] + [3] * 500  # pieces of each bucket; one has more text than a slice
+    buckets = np.repeat(np.arange(len(sizes)), sizes)
+    n = len(buckets)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(buckets), pa.array([b"%0400d" % i for i in range(n)]), pa.array([1] * n), pa.array(range(n)), pa.array([0] * n)],
+        ["bucket", "piece", "copies", "doc_id", "start"],
+    )
+    held = []
+
+    def spare_all(part, buckets, copies, doc, start):
+        held.append((len(part.bytes), set(buckets.tolist())))
+        return np.arange(len(doc)), np.zeros(len(doc), np.int64)
+
+    settle = repeats._spared(spare_all, repeats.Windows(400, 32, words=False))
+    found = [doc_id for out in settle(iter([batch.slice(0, 4000), batch.slice(4000)])) for doc_id in out.column("doc_id").to_pylist()]
+    assert found == list(range(n))
+    assert all(size <= SLICE_BYTES or own == {1500} for size, own in held)
+    assert sum(len(own) for _, own in held) == len(sizes)  # no bucket is split
